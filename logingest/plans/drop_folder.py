@@ -7,8 +7,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.time import date_text, local_date
-from ..functions.parse import event_seconds
 from ..operators.landing import (
     land_drop_folder,
     landed,
@@ -24,8 +22,10 @@ from ..operators.warehouse import (
     typed_columns,
     with_date_partitions,
 )
+from ..operators.envelope import encode_envelopes
 from ..sources.drop_folder import read_drop_folder
 from ..spec import PRESETS, RecordSpec
+from ..streaming.topic_source import write_topic_batch
 
 
 def land_drop_files(spark: SparkSession, drop_root: str, out_dir: str,
@@ -114,3 +114,15 @@ def quarantine_bad_lines(spark: SparkSession, drop_root: str, fail_dir: str,
     bad = judged.where(F.col("reject_reason").isNotNull()).select("file_path", "line", "reject_reason")
     bad.write.mode("append").parquet(fail_dir)
     return spark.read.parquet(fail_dir).select("file_path", "line", "reject_reason")
+
+
+def publish_envelopes(spark: SparkSession, drop_root: str, work_dir: str, topic: str = "records",
+                      specs: dict[str, RecordSpec] = PRESETS, suffixes=("txt",),
+                      rksj: int | None = None) -> DataFrame:
+    """Land the drop folder, then publish each accepted row as a flat JSON
+    envelope of strings with no key (to a folder of message files here).
+    Rejected lines are never published. Returns the published messages."""
+    base = work_dir.rstrip("/")
+    rows = land_drop_files(spark, drop_root, f"{base}/landing", specs, suffixes, rksj)
+    write_topic_batch(encode_envelopes(rows), f"{base}/topic", topic)
+    return spark.read.parquet(f"{base}/topic").select("topic", "key", "value")
