@@ -31,7 +31,11 @@ def decode_envelope(value: Column) -> tuple[Column, Column]:
     envelope. A JSON number counts as its text. The flag is false for a null
     or non-object value, broken JSON, or a value that is neither a string
     nor a number."""
-    raw = F.from_json(value.cast("string"), "map<string,variant>")
+    return decode_raw(F.from_json(value.cast("string"), "map<string,variant>"))
+
+
+def decode_raw(raw: Column) -> tuple[Column, Column]:
+    """decode_envelope from an already parsed map<string, variant>."""
     kinds = F.transform(F.map_values(raw), lambda v: F.schema_of_variant(v))
     scalar = F.forall(kinds, lambda k: k.isin(*_SCALAR_KINDS) | k.startswith("DECIMAL"))
     text = F.transform_values(raw, lambda k, v: F.variant_get(v, "$", "string"))
@@ -46,18 +50,33 @@ def _by_type(record_type: Column, specs: dict[str, RecordSpec], make) -> Column:
     return out
 
 
+def _evaluate_once(df: DataFrame, keep: list, computed: list) -> DataFrame:
+    """Keep the `keep` columns and add `computed` ones, evaluated once per row.
+
+    Catalyst pushes a filter through a projection by inlining the projected
+    expressions into it, so a later `reject_reason IS NULL` would re-run the
+    JSON decode and the checks once per reference. Columns produced by a
+    generator (inline over a one-element array) are outputs of that node;
+    filters on them stay above it, and the work is done once per row."""
+    return df.select(*keep, F.inline(F.array(F.struct(*computed))))
+
+
 def judge_messages(messages: DataFrame, specs: dict[str, RecordSpec]) -> DataFrame:
     """Add env (map of text values), claimed_type, record_type, id,
-    reject_reason and collect_time/collect_date to topic messages.
+    reject_reason, collect_time and collect_date to topic messages.
 
     claimed_type is the envelope's `table` as given (any case); record_type
     is it when registered. collect_time and collect_date are null on reject.
     """
-    env, well_formed = decode_envelope(F.col("value"))
-    decoded = messages.select("*", env.alias("env"), well_formed.alias("_ok"))
-    claimed = F.col("env")["table"]
-    known = claimed.isin(list(specs))
-    keys = F.map_keys(F.col("env"))
+    base = [F.col(c) for c in messages.columns]
+    raw = _evaluate_once(messages, base, [
+        F.from_json(F.col("value").cast("string"), "map<string,variant>").alias("_raw")])
+    env, well_formed = decode_raw(F.col("_raw"))
+    decoded = raw.select(*base, env.alias("env"), well_formed.alias("_ok"))
+    e = F.col("env")
+    claimed = e["table"]
+    known = F.coalesce(claimed.isin(list(specs)), F.lit(False))
+    keys = F.map_keys(e)
     extra = _by_type(claimed, specs, lambda s: F.size(F.array_except(keys, F.array(*map(F.lit, s.names)))) > 0)
     missing = _by_type(claimed, specs, lambda s: F.size(F.array_except(F.array(*map(F.lit, s.names)), keys)) > 0)
 
@@ -65,31 +84,33 @@ def judge_messages(messages: DataFrame, specs: dict[str, RecordSpec]) -> DataFra
         ok = F.lit(True)
         for f in spec.fields:
             if f.type_name == "double":
-                ok = ok & is_decimal_number(F.col("env")[f.name])
+                ok = ok & is_decimal_number(e[f.name])
             elif f.type_name == "int":
-                ok = ok & F.coalesce(F.col("env")[f.name].rlike(r"^[+-]?[0-9]+$"), F.lit(False))
+                ok = ok & F.coalesce(e[f.name].rlike(r"^[+-]?[0-9]+$"), F.lit(False))
         return ok
 
-    event = event_seconds(F.col("env")[EVENT_TIME_FIELD])
+    event = event_seconds(e[EVENT_TIME_FIELD])
     reason = (
         F.when(~F.col("_ok"), "bad_json")
-        .when(~F.coalesce(known, F.lit(False)), "unknown_type")
+        .when(~known, "unknown_type")
         .when(extra, "unknown_field")
         .when(missing, "missing_field")
         .when(~_by_type(claimed, specs, numbers_ok), "bad_value")
         .when(event.isNull(), "bad_event_time")
     )
-    judged = decoded.select(
-        "*",
-        F.when(F.col("env").isNotNull(), claimed).alias("claimed_type"),
-        F.when(F.coalesce(known, F.lit(False)), claimed).alias("record_type"),
-        F.col("env")["id"].alias("id"),
+    judged = _evaluate_once(decoded, [*base, e], [
+        F.when(e.isNotNull(), claimed).alias("claimed_type"),
+        F.when(known, claimed).alias("record_type"),
+        e["id"].alias("id"),
         reason.alias("reject_reason"),
+        event.alias("_event"),
+    ])
+    ok = F.col("reject_reason").isNull()
+    return judged.select(
+        *base, "env", "claimed_type", "record_type", "id", "reject_reason",
+        F.when(ok, F.col("_event")).alias(EVENT_TIME_FIELD),
+        F.when(ok, local_date(F.col("_event"))).alias("collect_date"),
     )
-    return judged.drop("_ok").withColumns({
-        EVENT_TIME_FIELD: F.when(F.col("reject_reason").isNull(), event),
-        "collect_date": F.when(F.col("reject_reason").isNull(), local_date(event)),
-    })
 
 
 def typed_fields(specs: dict[str, RecordSpec]) -> list[Column]:

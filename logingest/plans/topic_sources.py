@@ -17,8 +17,15 @@ def topic_messages(spark: SparkSession, tables_dir: str, topics=None) -> DataFra
     return select_topics(read_table(spark, tables_dir, "record_topic"), topics)
 
 
+_SPECS: dict[str, dict[str, RecordSpec]] = {}
+
+
 def record_specs(spark: SparkSession, tables_dir: str) -> dict[str, RecordSpec]:
-    return specs_from_table(read_table(spark, tables_dir, "record_fields"))
+    """The record specs of a tables folder, read once per process (the spec
+    table is fixed configuration)."""
+    if tables_dir not in _SPECS:
+        _SPECS[tables_dir] = specs_from_table(read_table(spark, tables_dir, "record_fields"))
+    return _SPECS[tables_dir]
 
 
 def judged_messages(spark: SparkSession, tables_dir: str, topics=DEFAULT_TOPICS,
