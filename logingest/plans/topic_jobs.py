@@ -113,7 +113,7 @@ def create_record_tables(spark: SparkSession, tables_dir: str, table_root: str |
     tables = _create_tables(spark, record_specs(spark, tables_dir), table_root, db)
     rows = []
     for t, ident in tables.items():
-        for i, c in enumerate(spark.catalog.listColumns(t, db)):
+        for i, c in enumerate(spark.catalog.listColumns(f"{db}.{t}")):
             rows.append((t, i + 1, c.name, c.dataType, bool(c.isPartition)))
     return spark.createDataFrame(
         rows, "table_name string, position int, column_name string, data_type string, partition_column boolean")
