@@ -81,7 +81,6 @@ def keyword_overflow_report(records: DataFrame, specs: dict[str, RecordSpec],
         for f in spec.fields:
             if f.search_kind == "text":
                 pairs.append((t, f.name))
-    names = sorted({n for _, n in pairs})
     by_type = {t: [n for tt, n in pairs if tt == t] for t in specs}
     # One struct per (field, value) for the fields of the record's own type.
     arrays = None
@@ -95,7 +94,6 @@ def keyword_overflow_report(records: DataFrame, specs: dict[str, RecordSpec],
         F.count(F.when(F.col("len") > limit, 1)).alias("over_limit"),
         F.coalesce(F.max("len"), F.lit(0)).cast("int").alias("max_length"),
     )
-    del names
     return out
 
 
@@ -239,7 +237,7 @@ def schema_drift_report(judged: DataFrame, specs: dict[str, RecordSpec]) -> Data
     """Keys added or omitted relative to the type's declared names, for
     every message that decodes to an object of a registered type."""
     claimed = F.col("env")["table"]
-    keys = F.map_keys(F.col("env"))
+    keys = F.col("keys")
     names = None
     for t, s in specs.items():
         arr = F.array(*map(F.lit, s.names))

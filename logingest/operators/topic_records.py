@@ -62,23 +62,41 @@ def _evaluate_once(df: DataFrame, keep: list, computed: list) -> DataFrame:
 
 
 def judge_messages(messages: DataFrame, specs: dict[str, RecordSpec]) -> DataFrame:
-    """Add env (map of text values), claimed_type, record_type, id,
+    """Add env (struct of every declared field's text, null when absent),
+    keys (the envelope's keys), claimed_type, record_type, id,
     reject_reason, collect_time and collect_date to topic messages.
 
-    claimed_type is the envelope's `table` as given (any case); record_type
-    is it when registered. collect_time and collect_date are null on reject.
+    The envelope is parsed once; each declared field's text is taken out of
+    it once, and every check reads those columns. claimed_type is the
+    envelope's `table` as given (any case); record_type is it when
+    registered. collect_time and collect_date are null on reject.
     """
     base = [F.col(c) for c in messages.columns]
+    names = [f.name for f in union_columns(specs)]
     raw = _evaluate_once(messages, base, [
         F.from_json(F.col("value").cast("string"), "map<string,variant>").alias("_raw")])
-    env, well_formed = decode_raw(F.col("_raw"))
-    decoded = raw.select(*base, env.alias("env"), well_formed.alias("_ok"))
+    r = F.col("_raw")
+    kinds = F.transform(F.map_values(r), lambda v: F.schema_of_variant(v))
+    scalar = F.forall(kinds, lambda k: k.isin(*_SCALAR_KINDS) | k.startswith("DECIMAL"))
+    text = F.struct(*[F.variant_get(r[n], "$", "string").alias(n) for n in names])
+    decoded = _evaluate_once(raw, base, [
+        F.when(r.isNotNull(), text).alias("env"),
+        F.map_keys(r).alias("keys"),
+        (r.isNotNull() & F.coalesce(scalar, F.lit(False))).alias("_ok"),
+        F.variant_get(r["table"], "$", "string").alias("_table"),
+        F.variant_get(r["id"], "$", "string").alias("_id"),
+    ])
     e = F.col("env")
-    claimed = e["table"]
+    claimed = F.col("_table")
     known = F.coalesce(claimed.isin(list(specs)), F.lit(False))
-    keys = F.map_keys(e)
+    keys = F.col("keys")
     extra = _by_type(claimed, specs, lambda s: F.size(F.array_except(keys, F.array(*map(F.lit, s.names)))) > 0)
-    missing = _by_type(claimed, specs, lambda s: F.size(F.array_except(F.array(*map(F.lit, s.names)), keys)) > 0)
+
+    def any_missing(spec: RecordSpec) -> Column:
+        out = F.lit(False)
+        for n in spec.names:
+            out = out | e[n].isNull()
+        return out
 
     def numbers_ok(spec: RecordSpec) -> Column:
         ok = F.lit(True)
@@ -94,20 +112,20 @@ def judge_messages(messages: DataFrame, specs: dict[str, RecordSpec]) -> DataFra
         F.when(~F.col("_ok"), "bad_json")
         .when(~known, "unknown_type")
         .when(extra, "unknown_field")
-        .when(missing, "missing_field")
+        .when(_by_type(claimed, specs, any_missing), "missing_field")
         .when(~_by_type(claimed, specs, numbers_ok), "bad_value")
         .when(event.isNull(), "bad_event_time")
     )
-    judged = _evaluate_once(decoded, [*base, e], [
+    judged = _evaluate_once(decoded, [*base, e, keys], [
         F.when(e.isNotNull(), claimed).alias("claimed_type"),
         F.when(known, claimed).alias("record_type"),
-        e["id"].alias("id"),
+        F.col("_id").alias("id"),
         reason.alias("reject_reason"),
         event.alias("_event"),
     ])
     ok = F.col("reject_reason").isNull()
     return judged.select(
-        *base, "env", "claimed_type", "record_type", "id", "reject_reason",
+        *base, "env", "keys", "claimed_type", "record_type", "id", "reject_reason",
         F.when(ok, F.col("_event")).alias(EVENT_TIME_FIELD),
         F.when(ok, local_date(F.col("_event"))).alias("collect_date"),
     )
