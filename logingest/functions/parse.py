@@ -71,3 +71,39 @@ def event_seconds(text: Column) -> Column:
     """Event time in epoch seconds when it is well formed and in range, else null."""
     t = parse_long(text)
     return F.when(t.between(MIN_EVENT_SECONDS, MAX_EVENT_SECONDS), t)
+
+
+# SQL-text forms of the same rules, for expressions generated in bulk from a
+# spec (one JVM call per column instead of one per operator).
+
+def sql_string(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_item(container: str, name: str) -> str:
+    """`container[name]`, for a map or a struct column."""
+    return f"{container}[{sql_string(name)}]"
+
+
+def sql_string_array(names) -> str:
+    return "array(" + ", ".join(sql_string(n) for n in names) + ")"
+
+
+def sql_parse_value(text: str, type_name: str) -> str:
+    """SQL of parse_value for the text expression `text`."""
+    if type_name == "string":
+        return text
+    if type_name == "long":
+        return f"CASE WHEN {text} RLIKE {sql_string(INTEGER_PATTERN)} THEN try_cast({text} AS BIGINT) END"
+    if type_name == "int":
+        return f"CASE WHEN {text} RLIKE {sql_string(INTEGER_PATTERN)} THEN try_cast({text} AS INT) END"
+    if type_name == "double":
+        trimmed = f"regexp_replace({text}, {sql_string(r'^[\x00-\x20]+|[\x00-\x20]+$')}, '')"
+        return f"CASE WHEN {text} RLIKE {sql_string(DECIMAL_NUMBER_PATTERN)} THEN try_cast({trimmed} AS DOUBLE) END"
+    raise ValueError(type_name)
+
+
+def sql_event_seconds(text: str) -> str:
+    t = sql_parse_value(text, "long")
+    return f"CASE WHEN ({t}) BETWEEN {MIN_EVENT_SECONDS} AND {MAX_EVENT_SECONDS} THEN ({t}) END"

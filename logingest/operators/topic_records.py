@@ -11,7 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.parse import event_seconds, is_decimal_number, parse_value
+from ..functions.parse import (
+    event_seconds,
+    is_decimal_number,
+    sql_item,
+    sql_parse_value,
+    sql_string,
+    sql_string_array,
+)
 from ..functions.time import local_date
 from ..spec import EVENT_TIME_FIELD, RecordSpec, union_columns
 
@@ -78,7 +85,8 @@ def judge_messages(messages: DataFrame, specs: dict[str, RecordSpec]) -> DataFra
     r = F.col("_raw")
     kinds = F.transform(F.map_values(r), lambda v: F.schema_of_variant(v))
     scalar = F.forall(kinds, lambda k: k.isin(*_SCALAR_KINDS) | k.startswith("DECIMAL"))
-    text = F.struct(*[F.variant_get(r[n], "$", "string").alias(n) for n in names])
+    text = F.expr("named_struct(" + ", ".join(
+        f"{sql_string(n)}, variant_get({sql_item('_raw', n)}, '$', 'string')" for n in names) + ")")
     decoded = _evaluate_once(raw, base, [
         F.when(r.isNotNull(), text).alias("env"),
         F.map_keys(r).alias("keys"),
@@ -90,13 +98,10 @@ def judge_messages(messages: DataFrame, specs: dict[str, RecordSpec]) -> DataFra
     claimed = F.col("_table")
     known = F.coalesce(claimed.isin(list(specs)), F.lit(False))
     keys = F.col("keys")
-    extra = _by_type(claimed, specs, lambda s: F.size(F.array_except(keys, F.array(*map(F.lit, s.names)))) > 0)
+    extra = _by_type(claimed, specs, lambda s: F.expr(f"size(array_except(keys, {sql_string_array(s.names)})) > 0"))
 
     def any_missing(spec: RecordSpec) -> Column:
-        out = F.lit(False)
-        for n in spec.names:
-            out = out | e[n].isNull()
-        return out
+        return F.expr(" OR ".join(f"{sql_item('env', n)} IS NULL" for n in spec.names))
 
     def numbers_ok(spec: RecordSpec) -> Column:
         ok = F.lit(True)
@@ -138,7 +143,7 @@ def typed_fields(specs: dict[str, RecordSpec]) -> list[Column]:
     for f in union_columns(specs):
         if f.name in ("id", EVENT_TIME_FIELD):
             continue
-        cols.append(parse_value(F.col("env")[f.name], f.type_name).alias(f.name))
+        cols.append(F.expr(sql_parse_value(sql_item("env", f.name), f.type_name)).alias(f.name))
     return cols
 
 

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.parse import event_seconds, parse_value
+from ..functions.parse import sql_event_seconds, sql_item, sql_parse_value
 from ..functions.time import date_parts, local_date
-from ..spec import EVENT_TIME_FIELD, PARTITION_COLUMNS, RecordSpec, SpecError, specs_from_rows
+from ..spec import EVENT_TIME_FIELD, PARTITION_COLUMNS, RecordSpec, specs_from_rows
 
 
 def quote_ident(name: str) -> str:
@@ -65,26 +65,23 @@ def create_record_tables(spark: SparkSession, specs: dict[str, RecordSpec], root
 
 
 def create_tables_from_rows(spark: SparkSession, rows, root: str, database: str | None = None) -> dict[str, str]:
-    """Create tables from record_fields rows; refuses the whole spec (and
-    creates nothing) if any type name is unknown."""
-    try:
-        specs = specs_from_rows(rows)
-    except SpecError:
-        raise
-    return create_record_tables(spark, specs, root, database)
-
-
-def typed_columns(spec: RecordSpec, values: Column) -> list[Column]:
-    """The spec's stored columns, in order, from a map of text values.
-    Doubles and longs are parsed; a malformed long other than the event time
-    is null (the event time was checked when the record was accepted)."""
+    """Create tables from record_fields rows; building the specs refuses the
+    whole set (and creates nothing) if any type name is unknown."""
+    return create_record_tables(spark, specs_from_rows(rows), root, database)
+
+
+def typed_columns(spec: RecordSpec, values: str) -> list[Column]:
+    """The spec's stored columns, in order, from the column named `values`
+    (a map or struct of text values). Doubles and longs are parsed; a
+    malformed long other than the event time is null (the event time was
+    checked when the record was accepted)."""
     cols = []
     for f in spec.fields:
-        text = values[f.name]
+        text = sql_item(quote_ident(values), f.name)
         if f.name == EVENT_TIME_FIELD:
-            cols.append(event_seconds(text).alias(f.name))
+            cols.append(F.expr(sql_event_seconds(text)).alias(f.name))
         else:
-            cols.append(parse_value(text, f.type_name).alias(f.name))
+            cols.append(F.expr(sql_parse_value(text, f.type_name)).alias(f.name))
     return cols
 
 
@@ -116,6 +113,17 @@ def add_partition(spark: SparkSession, table: str, spec: dict, location: str | N
     spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({parts}){loc}")
 
 
+def add_partitions(spark: SparkSession, table: str, specs: list[dict]) -> None:
+    """Register several partitions if absent, in one statement."""
+    if not specs:
+        return
+    if any(not sp for sp in specs):
+        raise ValueError("empty partition spec")
+    clauses = " ".join(
+        "PARTITION (" + ", ".join(f"{quote_ident(k)}={int(v)}" for k, v in sp.items()) + ")" for sp in specs)
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {clauses}")
+
+
 def list_partitions(spark: SparkSession, table: str) -> DataFrame:
     """Partitions the catalog lists for a table, as (year, month, day, location)
     with the location relative to the table folder."""

@@ -55,7 +55,7 @@ def _stored_values(accepted: DataFrame):
 def typed_landed_rows(accepted: DataFrame, spec: RecordSpec) -> DataFrame:
     """Accepted landed lines of one type as stored rows with date partitions."""
     values = accepted.where(F.col("record_type") == spec.name).select(_stored_values(accepted).alias("v"))
-    rows = values.select(*typed_columns(spec, F.col("v")))
+    rows = values.select(*typed_columns(spec, "v"))
     return with_date_partitions(rows)
 
 

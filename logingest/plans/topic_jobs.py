@@ -64,7 +64,7 @@ def write_typed_tables(spark: SparkSession, judged: DataFrame, specs: dict[str,
     tables = _create_tables(spark, specs, table_root, database)
     accepted = judged.where(F.col("reject_reason").isNull())
     for t, spec in specs.items():
-        rows = accepted.where(F.col("record_type") == t).select(*typed_columns(spec, F.col("env")))
+        rows = accepted.where(F.col("record_type") == t).select(*typed_columns(spec, "env"))
         append_partitioned(with_date_partitions(rows), f"{table_root.rstrip('/')}/{t}")
         register_partitions(spark, tables[t])
     return tables
@@ -162,7 +162,7 @@ def reload_dates_idempotent(spark: SparkSession, tables_dir: str, work_dir: str
                                 & F.col("collect_date").between(F.lit(lo), F.lit(hi)))
         for t, spec in specs.items():
             rows = with_date_partitions(
-                in_range.where(F.col("record_type") == t).select(*typed_columns(spec, F.col("env"))))
+                in_range.where(F.col("record_type") == t).select(*typed_columns(spec, "env")))
             fresh = {(r.year, r.month, r.day) for r in rows.select(*PARTITION_COLUMNS).distinct().collect()}
             stale = [r for r in list_partitions(spark, tables[t]).collect()
                      if lo <= dt.date(r.year, r.month, r.day) <= hi and (r.year, r.month, r.day) not in fresh]

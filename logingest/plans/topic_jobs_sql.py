@@ -250,3 +250,17 @@ SELECT topic, id, count(*) AS copies, min({'p': "partition", 'o': "offset"}).p A
   min({'p': "partition", 'o': "offset"}).o AS first_offset, min(value) = max(value) AS identical,
   min("timestamp") AS first_seen, max("timestamp") AS last_seen
 FROM m WHERE id IS NOT NULL GROUP BY topic, id HAVING count(*) >= 2"""
+
+# UTF-16 length: code points plus one more for each character outside the
+# basic plane.
+KEYWORD_OVERFLOW_REPORT_SQL = "WITH " + RECORDS_CTE.replace(
+    "json_extract_string(j, '$.mail_type') AS mail_type,",
+    "json_extract_string(j, '$.mail_type') AS mail_type, j AS envelope,") + r""",
+tf AS (SELECT record_type, field_name AS field FROM record_fields WHERE search_kind = 'text'),
+v AS (SELECT u.record_type, tf.field, json_extract_string(u.envelope, '$."' || tf.field || '"') AS value
+      FROM uniq u JOIN tf ON tf.record_type = u.record_type),
+l AS (SELECT record_type, field,
+        length(value) + length(regexp_replace(value, '[^\x{10000}-\x{10FFFF}]', '', 'g')) AS len FROM v)
+SELECT record_type, field, count(*) AS records, count(*) FILTER (WHERE len > 256) AS over_limit,
+  CAST(coalesce(max(len), 0) AS INTEGER) AS max_length
+FROM l GROUP BY ALL"""

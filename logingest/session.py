@@ -51,13 +51,6 @@ def as_uri(path: str) -> str:
     return "file:" + os.path.abspath(path)
 
 
-def materialize(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Write `df` to a shared folder and read it back, cutting lineage so
-    that nondeterministic columns are fixed and retries recompute nothing."""
-    df.write.mode("overwrite").format(fmt).save(path)
-    return df.sparkSession.read.format(fmt).load(path)
-
-
 def table_file(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
