@@ -7,12 +7,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import drop_reports as r
-from ..session import read_table
+from ..session import read_table, spread_small_input
 from ..spec import PRESETS, RecordSpec
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "drop_lines")
+    return spread_small_input(read_table(spark, tables_dir, "drop_lines"))
 
 
 def _files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,14 +7,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.topic_records import accepted_records, first_delivery, judge_messages, select_topics
-from ..session import read_table
+from ..session import read_table, spread_small_input
 from ..spec import RecordSpec, specs_from_table
 
 DEFAULT_TOPICS = ("records",)
 
 
 def topic_messages(spark: SparkSession, tables_dir: str, topics=None) -> DataFrame:
-    return select_topics(read_table(spark, tables_dir, "record_topic"), topics)
+    return spread_small_input(select_topics(read_table(spark, tables_dir, "record_topic"), topics))
 
 
 _SPECS: dict[str, dict[str, RecordSpec]] = {}
