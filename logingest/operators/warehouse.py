@@ -97,6 +97,19 @@ def append_partitioned(rows: DataFrame, location: str) -> None:
          .write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(location))
 
 
+def run_concurrently(steps) -> list:
+    """Run independent Spark jobs (callables) at the same time from a small
+    thread pool, so one type's write does not wait for another's; errors
+    are raised after all finish."""
+    steps = list(steps)
+    if len(steps) <= 1:
+        return [s() for s in steps]
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=min(len(steps), 8)) as pool:
+        futures = [pool.submit(s) for s in steps]
+        return [f.result() for f in futures]
+
+
 def register_partitions(spark: SparkSession, table: str) -> None:
     """Register every partition folder present under the table's location;
     partitions already registered are left as they are."""

@@ -19,6 +19,7 @@ from ..operators.warehouse import (
     create_record_tables,
     read_table,
     register_partitions,
+    run_concurrently,
     typed_columns,
     with_date_partitions,
 )
@@ -66,9 +67,14 @@ def load_landing_to_tables(spark: SparkSession, landing_dir: str, specs: dict[st
     create_database(spark, database)
     tables = create_record_tables(spark, specs, table_root, database)
     accepted = read_accepted(spark, landing_dir)
-    for t, spec in specs.items():
-        append_partitioned(typed_landed_rows(accepted, spec), f"{table_root.rstrip('/')}/{t}")
-        register_partitions(spark, tables[t])
+
+    def load(t: str, spec: RecordSpec):
+        def step():
+            append_partitioned(typed_landed_rows(accepted, spec), f"{table_root.rstrip('/')}/{t}")
+            register_partitions(spark, tables[t])
+        return step
+
+    run_concurrently(load(t, spec) for t, spec in specs.items())
     return tables
 
 

@@ -33,6 +33,7 @@ from ..operators.warehouse import (
     read_one_date,
     read_table,
     register_partitions,
+    run_concurrently,
     typed_columns,
     with_date_partitions,
 )
@@ -63,10 +64,15 @@ def write_typed_tables(spark: SparkSession, judged: DataFrame, specs: dict[str,
     create_database(spark, database)
     tables = _create_tables(spark, specs, table_root, database)
     accepted = judged.where(F.col("reject_reason").isNull())
-    for t, spec in specs.items():
-        rows = accepted.where(F.col("record_type") == t).select(*typed_columns(spec, "env"))
-        append_partitioned(with_date_partitions(rows), f"{table_root.rstrip('/')}/{t}")
-        register_partitions(spark, tables[t])
+
+    def load(t: str, spec: RecordSpec):
+        def step():
+            rows = accepted.where(F.col("record_type") == t).select(*typed_columns(spec, "env"))
+            append_partitioned(with_date_partitions(rows), f"{table_root.rstrip('/')}/{t}")
+            register_partitions(spark, tables[t])
+        return step
+
+    run_concurrently(load(t, spec) for t, spec in specs.items())
     return tables
 
 
