@@ -82,12 +82,14 @@ def load_drop_files_to_tables(spark: SparkSession, drop_root: str, work_dir: str
                               record_type: str = "qq", specs: dict[str, RecordSpec] = PRESETS,
                               suffixes=("txt",), rksj: int | None = None,
                               database: str | None = None) -> DataFrame:
-    """Drop folder to typed tables: land, create tables, append partitioned
-    by UTC+8 date, register partitions; returns one type's table."""
+    """Drop folder to one type's typed table: land every line (ids fixed,
+    rejects set aside), create the type's table, append its accepted lines
+    partitioned by UTC+8 date, register the partitions; returns the table."""
     base = work_dir.rstrip("/")
-    landing, _ = write_landing(landed(read_drop_folder(spark, drop_root, suffixes), specs, rksj), f"{base}/landing")
+    write_landing(landed(read_drop_folder(spark, drop_root, suffixes), specs, rksj), f"{base}/landing")
     database = database or f"ingest_{uuid.uuid4().hex[:10]}"
-    tables = load_landing_to_tables(spark, f"{base}/landing", specs, f"{base}/tables", database)
+    tables = load_landing_to_tables(spark, f"{base}/landing", {record_type: specs[record_type]},
+                                    f"{base}/tables", database)
     return read_table(spark, tables[record_type])
 
 
