@@ -125,16 +125,16 @@ def colocated_groups(positions: DataFrame, radius: float = 0.002, checkpoint=Non
     return labels.join(size, "group_id").select("device_mac", "group_id", "group_size")
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, checkpoint=None,
-                         max_rounds: int = 200) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame, checkpoint=None) -> DataFrame:
     """Min-label propagation with pointer jumping: every vertex ends with the
     smallest vertex id of its component. Each round is two joins and an
-    aggregate; rounds stop when no label changes."""
+    aggregate; rounds stop when no label changes (labels only decrease, so
+    this always ends, in about log(diameter) rounds with the jumps)."""
     e = edges.select(F.col("a").alias("u"), F.col("b").alias("v"))
     e = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
     e = _cut(e, checkpoint)
     labels = _cut(vertices.select(F.col("device_mac").alias("v"), F.col("device_mac").alias("label")), checkpoint)
-    for _ in range(max_rounds):
+    while True:
         nbr = e.join(labels.withColumnRenamed("v", "u"), "u").groupBy("v").agg(F.min("label").alias("nl"))
         step = labels.join(nbr, "v", "left").select("v", F.least("label", F.coalesce("nl", "label")).alias("label"))
         # Pointer jumping: adopt the label of your label.
