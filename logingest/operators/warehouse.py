@@ -105,8 +105,12 @@ def run_concurrently(steps) -> list:
     if len(steps) <= 1:
         return [s() for s in steps]
     from concurrent.futures import ThreadPoolExecutor
+
+    from pyspark import inheritable_thread_target
+
+    # Threads inherit the caller's job group and local properties.
     with ThreadPoolExecutor(max_workers=min(len(steps), 8)) as pool:
-        futures = [pool.submit(s) for s in steps]
+        futures = [pool.submit(inheritable_thread_target(s)) for s in steps]
         return [f.result() for f in futures]
 
 
