@@ -97,7 +97,7 @@ def append_partitioned(rows: DataFrame, location: str) -> None:
          .write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(location))
 
 
-def run_concurrently(steps) -> list:
+def run_concurrently(steps, spark: SparkSession | None = None) -> list:
     """Run independent Spark jobs (callables) at the same time from a small
     thread pool, so one type's write does not wait for another's; errors
     are raised after all finish."""
@@ -108,9 +108,10 @@ def run_concurrently(steps) -> list:
 
     from pyspark import inheritable_thread_target
 
-    # Threads inherit the caller's job group and local properties.
+    # Threads inherit the caller's job group, local properties and tags.
+    wrap = inheritable_thread_target(spark) if spark is not None else inheritable_thread_target
     with ThreadPoolExecutor(max_workers=min(len(steps), 8)) as pool:
-        futures = [pool.submit(inheritable_thread_target(s)) for s in steps]
+        futures = [pool.submit(wrap(s)) for s in steps]
         return [f.result() for f in futures]
 
 

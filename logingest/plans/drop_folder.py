@@ -74,7 +74,7 @@ def load_landing_to_tables(spark: SparkSession, landing_dir: str, specs: dict[st
             register_partitions(spark, tables[t])
         return step
 
-    run_concurrently(load(t, spec) for t, spec in specs.items())
+    run_concurrently((load(t, spec) for t, spec in specs.items()), spark)
     return tables
 
 

@@ -72,7 +72,7 @@ def write_typed_tables(spark: SparkSession, judged: DataFrame, specs: dict[str,
             register_partitions(spark, tables[t])
         return step
 
-    run_concurrently(load(t, spec) for t, spec in specs.items())
+    run_concurrently((load(t, spec) for t, spec in specs.items()), spark)
     return tables
 
 
