@@ -194,68 +194,97 @@ def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_collect_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per record type, the sorted distinct UTC+8 collection dates (yyyyMMdd)
+    among accepted records of the topic."""
     return reports.distinct_collect_dates(topic_records(spark, tables_dir))
 
 
 def daily_partition_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per type and collection date: stored rows, distinct ids, collect_time
+    bounds, latest rksj and rows ingested over a day late, to audit
+    partitions after loads."""
     return reports.daily_partition_manifest(topic_records(spark, tables_dir))
 
 
 def hourly_volume_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records and distinct devices per type and UTC+8 collection hour (one record per id)."""
     return reports.hourly_volume_by_type(unique_records(spark, tables_dir))
 
 
 def device_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per device and UTC+8 day, split by type (one record per id)."""
     return reports.device_daily_activity(unique_records(spark, tables_dir))
 
 
 def distinct_phones_per_device_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct phones (MAC lower-cased, `:` as `-`, empty ignored) and
+    records per device and day."""
     return reports.distinct_phones_per_device_day(unique_records(spark, tables_dir))
 
 
 def approx_distinct_phones_per_device_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog++ estimate of distinct phones per device and day, for fleets
+    too large to count exactly; records stay exact."""
     return reports.approx_distinct_phones_per_device_day(unique_records(spark, tables_dir))
 
 
 def top_devices_by_volume(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k devices with most records, ranked (ties by device_mac)."""
     return reports.top_devices_by_volume(unique_records(spark, tables_dir), k)
 
 
 def device_silence_gaps(spark: SparkSession, tables_dir: str, threshold: int = 21600) -> DataFrame:
+    """Gaps longer than `threshold` seconds between consecutive distinct
+    collection times of each device."""
     return _gaps(unique_records(spark, tables_dir), threshold)
 
 
 def device_first_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device: first and last collection time, records, active days and
+    distinct device numbers."""
     return reports.device_first_last_seen(unique_records(spark, tables_dir))
 
 
 def device_activity_sessions(spark: SparkSession, tables_dir: str, gap: int = 1800) -> DataFrame:
+    """Sessions per device: a record more than `gap` seconds after the previous
+    one starts a new session."""
     return _sessions(unique_records(spark, tables_dir), gap)
 
 
 def mail_type_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mail records per UTC+8 day and normalised mail direction (trimmed, lower-cased)."""
     return reports.mail_type_daily_counts(unique_records(spark, tables_dir))
 
 
 def keyword_overflow_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per type and `text` field: how many values exceed the 256-unit exact-
+    match copy limit, and the longest value (UTF-16 units)."""
     specs = record_specs(spark, tables_dir)
     return reports.keyword_overflow_report(unique_records(spark, tables_dir, specs=specs), specs)
 
 
 def ingest_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate p50/p90/p99 and exact maximum of ingest delay (rksj -
+    collect_time) per type, to watch for late devices."""
     return reports.ingest_lag_quantiles(unique_records(spark, tables_dir))
 
 
 def approx_heavy_devices(spark: SparkSession, tables_dir: str, phi: float = 0.05) -> DataFrame:
+    """Devices holding at least a `phi` share of records, found with bounded-
+    memory Misra-Gries summaries."""
     return heavy_hitters(unique_records(spark, tables_dir).select("device_mac"), "device_mac", phi)
 
 
 def device_location_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each device's position: iterative trimmed mean of its plausible
+    coordinates (radius 0.05 degrees, up to 20 rounds)."""
     work_root(spark)
     return estimate_locations(device_points(unique_records(spark, tables_dir)))
 
 
 def colocated_device_groups(spark: SparkSession, tables_dir: str, radius: float = 0.002) -> DataFrame:
+    """Groups of devices installed together: connected components of estimated
+    positions at most `radius` degrees apart."""
     work_root(spark)
     positions = device_location_estimate(spark, tables_dir)
     return colocated_groups(positions, radius)
@@ -272,52 +301,73 @@ def forecast_device_daily_volume(spark: SparkSession, tables_dir: str, horizon:
 
 
 def device_volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Device-days whose count departs from the device's median day by more
+    than 3.5 robust deviations."""
     return volume_anomalies(daily_counts(unique_records(spark, tables_dir)))
 
 
 def device_number_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices reporting more than one device number, with the most frequent one and its share."""
     return reports.device_number_conflicts(unique_records(spark, tables_dir))
 
 
 def topic_partition_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages, tombstones, payload bytes and share per topic partition, to
+    spot skewed producers."""
     return reports.topic_partition_balance(topic_messages(spark, tables_dir))
 
 
 def new_phones_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC+8 day: distinct phones seen and phones seen for the first time."""
     return reports.new_phones_per_day(unique_records(spark, tables_dir))
 
 
 def redelivered_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids delivered more than once on a topic: copies, first position, whether
+    bytes are identical, first and last arrival."""
     return reports.redelivered_messages(topic_messages(spark, tables_dir))
 
 
 def dedupe_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One accepted record per id (the first delivery by partition, offset), with its copy count."""
     recs = topic_records(spark, tables_dir).select("id", "record_type", "partition", "offset", "collect_date")
     return first_delivery(recs).select("id", "record_type", "partition", "offset", "collect_date", "copies")
 
 
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records ingested on a later UTC+8 day than collected, by type,
+    collection day and arrival day."""
     return reports.late_arrival_report(unique_records(spark, tables_dir))
 
 
 def event_time_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per type and secondary time field: nulls, values after collection,
+    values over a day before, and the largest lead."""
     specs = record_specs(spark, tables_dir)
     return reports.event_time_consistency(unique_records(spark, tables_dir, specs=specs), specs)
 
 
 def coordinate_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device: records with impossible coordinates, placeholder (0, 0)
+    points, and valid ones."""
     return reports.coordinate_quality_report(unique_records(spark, tables_dir))
 
 
 def mac_format_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spelling classes of phone and device MAC addresses (empty, canonical,
+    upper case, colon, other)."""
     return reports.mac_format_audit(unique_records(spark, tables_dir))
 
 
 def identifier_format_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Format classes of imei and imsi values (empty, all zero, 15 digits,
+    other digit lengths, other)."""
     return reports.identifier_format_audit(unique_records(spark, tables_dir))
 
 
 def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Envelope keys added or omitted relative to the type's declared fields,
+    with message counts."""
     specs = record_specs(spark, tables_dir)
     return reports.schema_drift_report(judged_messages(spark, tables_dir, None, specs), specs)
 
@@ -353,6 +403,8 @@ def export_search_documents(spark: SparkSession, tables_dir: str, index_root: st
 
 
 def search_mappings_from_spec(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each type's search field mapping from the spec table: kind, exact-match
+    copy and its limit."""
     fields = read_parquet_table(spark, tables_dir, "record_fields")
     check_search_kinds(fields)
     return mapping_rows(fields)
