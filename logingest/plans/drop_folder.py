@@ -64,7 +64,7 @@ def load_landing_to_tables(spark: SparkSession, landing_dir: str, specs: dict[st
                            table_root: str, database: str) -> dict[str, str]:
     """Append the accepted lines of a landing to one table per type and
     register the partitions written. One write per type."""
-    create_database(spark, database)
+    create_database(spark, database, f"{table_root.rstrip('/')}/_database")
     tables = create_record_tables(spark, specs, table_root, database)
     accepted = read_accepted(spark, landing_dir)
 

@@ -61,7 +61,7 @@ def write_typed_tables(spark: SparkSession, judged: DataFrame, specs: dict[str,
                        table_root: str, database: str) -> dict[str, str]:
     """Create each type's table if absent, append its accepted rows
     partitioned by UTC+8 date, and register the partitions written."""
-    create_database(spark, database)
+    create_database(spark, database, f"{table_root.rstrip('/')}/_database")
     tables = _create_tables(spark, specs, table_root, database)
     accepted = judged.where(F.col("reject_reason").isNull())
 
@@ -115,7 +115,7 @@ def create_record_tables(spark: SparkSession, tables_dir: str, table_root: str |
     catalog."""
     db = _database(database)
     table_root = table_root or new_work_dir(spark, "tables")
-    create_database(spark, db)
+    create_database(spark, db, f"{table_root.rstrip('/')}/_database")
     tables = _create_tables(spark, record_specs(spark, tables_dir), table_root, db)
     rows = []
     for t, ident in tables.items():
