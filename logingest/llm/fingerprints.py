@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from .arrow import slices
+from .near_duplicates import near_duplicate_classes
 from .shingles import mix, shingles, word_hashes
 from .storage import Workspace
 
@@ -48,6 +49,13 @@ def likeness(a: bytes, b: bytes) -> float:
     return float(max(0.0, (equal - 1 / 256) / (1 - 1 / 256)))
 
 
+def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Group documents that share `percent` of their shingles: bands of the
+    MinHash values find candidates, which are verified on full sets. Returns
+    what `near_duplicate_classes` returns."""
+    return near_duplicate_classes(docs, width, percent, ranks=minima)
+
+
 def edited(text: str, following: str) -> str:
     """The text with its last third replaced by the start of another."""
     cut = len(text) // 3

@@ -18,7 +18,8 @@ is missed as a candidate with a probability under 0.0001.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -39,13 +40,15 @@ BLOCK_SHINGLES = 1 << 18
 
 
 def near_duplicate_classes(docs: DataFrame, width: int = 5, percent: int = 80,
+                           ranks: Callable[[np.ndarray], np.ndarray] = partial(signature, slots=SLOTS),
                            block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """Group documents whose shingle sets are linked.
 
     `docs` has doc_id and text; other columns are ignored. A set holds the
     distinct runs of `width` words; a shorter text is one run. Two documents
     are linked if 100 * intersection >= percent * union. Texts that are null
-    or have no words have empty sets and no links.
+    or have no words have empty sets and no links. `ranks` gives the signature
+    of a set, of at least 125 slots.
 
     Returns one row per document: doc_id, n_shingles, component_id (the
     smallest doc_id reachable over links; null only if no id is there), kept
@@ -54,7 +57,7 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, percent: int = 80,
     work = Workspace(docs.sparkSession, "near-duplicates")
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     signed = work.store(texts.mapInArrow(
-        lambda batches: _sign(batches, width),
+        lambda batches: _sign(batches, width, ranks),
         "doc_id long, text_hash long, n_shingles long, high long, low long, bands array<long>"))
     # One representative document for each distinct set, under a new short id.
     sets = work.store(
@@ -95,7 +98,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
             .unionByName(again.dropDuplicates(["doc_id", "_text_key"]).drop("_text_key")))
 
 
-def _sign(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _sign(batches: Iterator[pa.RecordBatch], width: int, ranks: Callable[[np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         sizes, high, low, bands = [], [], [], []
         for words in batch_word_hashes(batch.column("text").to_pylist()):
@@ -103,7 +106,7 @@ def _sign(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
             sizes.append(len(found))
             high.append(int(found.sum(dtype=np.uint64).view(np.int64)))
             low.append(int(mix(found ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64).view(np.int64)))
-            bands.append(band_keys(signature(found, SLOTS), ROWS, BANDS).view(np.int64) if len(found) else None)
+            bands.append(band_keys(ranks(found), ROWS, BANDS).view(np.int64) if len(found) else None)
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes, pa.int64()), pa.array(high, pa.int64()),
              pa.array(low, pa.int64()), pa.array(bands, pa.list_(pa.int64()))],
