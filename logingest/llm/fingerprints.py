@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from .arrow import slices
+from .arrow import bounded, slices
 from .near_duplicates import near_duplicate_classes
 from .shingles import mix, shingles, word_hashes
 from .storage import Workspace
@@ -77,7 +77,7 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     columns = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
                "near_edited double, near_next double")
     order = [F.col("doc_id").desc_nulls_last(), F.col("text")]
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).repartitionByRange(*order).sortWithinPartitions(*order)
+    rows = bounded(docs).select("doc_id", F.coalesce("text", F.lit("")).alias("text")).repartitionByRange(*order).sortWithinPartitions(*order)
     found = Workspace(docs.sparkSession, "fingerprints").store(
         rows.withColumn("range", F.spark_partition_id()).mapInArrow(_compare_range, f"{columns}, text string, range int, place string"))
     # The last document of each range goes on with the first of the next range.

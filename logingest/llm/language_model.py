@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .arrow import slices
+from .arrow import bounded, slices
 from .shingles import batch_word_hashes, mix
 from .storage import Workspace
 
@@ -224,7 +224,7 @@ def score_documents(docs: DataFrame, held_out: Column, most_documents: int = 3_0
     up in a table of bounded size, all others by a join with the counts."""
     spark = docs.sparkSession
     work = Workspace(spark, "document-scores")
-    rows = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    rows = bounded(docs).select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     training = rows.where(~F.col("held_out"))
     all_counts = work.store(count_tokens(training))
     counts = frequent_counts(all_counts)

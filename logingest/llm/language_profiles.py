@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from .arrow import slices
+from .arrow import bounded, slices
 
 PROFILE_SIZE = 400
 UNDETERMINED = "und"
@@ -50,7 +50,7 @@ def learn_profiles(labelled: DataFrame, docs_per_language: int = 5000, size: int
     `labelled` has doc_id, text and lang; rows with a null lang are ignored.
     About `docs_per_language` documents of each language are used, chosen by
     a hash of doc_id; all of them if there are fewer."""
-    rows = labelled.where(F.col("lang").isNotNull()).select("doc_id", "text", "lang")
+    rows = bounded(labelled).where(F.col("lang").isNotNull()).select("doc_id", "text", "lang")
     share = rows.groupBy("lang").agg((F.lit(float(docs_per_language)) / F.count(F.lit(1))).alias("share"))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / float(1 << 20)
     sample = rows.join(share, "lang").where(place < F.col("share")).select("lang", "text")

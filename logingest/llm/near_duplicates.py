@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .arrow import slices
+from .arrow import bounded, slices
 from .components import component_labels
 from .shingles import batch_word_hashes, mix, shingles
 from .storage import Workspace
@@ -55,7 +55,7 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, percent: int = 80,
     (whether the two ids are equal). Repeated rows are repeated in the result.
     """
     work = Workspace(docs.sparkSession, "near-duplicates")
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    texts = bounded(docs).select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     signed = work.store(texts.mapInArrow(
         lambda batches: _sign(batches, width, ranks),
         "doc_id long, text_hash long, n_shingles long, high long, low long, bands array<long>"))

@@ -11,17 +11,20 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from .arrow import slices
+from .arrow import bounded, slices
 
 END_TOKEN = 1
-GROUP_TOKENS = 8_000_000
-_CACHED_WORDS = 200_000
+GROUP_TOKENS = 2_000_000
+_RECENT_WORDS = 150_000
+_SEPARATOR = "<|startoftext|>"
+_CLOSING = ".,;:!?*#%$&)\""
 
 
 class TightestWindow:
@@ -76,25 +79,53 @@ def best_fit_decreasing(lengths: list[int], length: int) -> list[tuple[int, int]
 
 
 class WordTokenizer:
-    """Encodes texts word by word and remembers frequent words.
+    """Encodes texts word by word and remembers the words used lately.
 
-    For tokenizers that drop white space, a text's ids are those of its parts
-    between spaces and line breaks, one after the other."""
+    For tokenizers that drop white space and case and keep letters apart from
+    punctuation, a text's ids are those of its parts between spaces and line
+    breaks, one after the other, and of closing punctuation after each."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, np.ndarray] = {}
-
-    def encode(self, text: str) -> np.ndarray:
+        self.separator = self.tokenizer.token_to_id(_SEPARATOR)
+        self.words: dict[str, bytes] = {}
+        self.stems: dict[str, bytes] = {}
+
+    def _learn(self, stems: set[str]) -> None:
+        """Encode new stems together, with a special token between them."""
+        plain = [stem for stem in stems if "<|" not in stem]
+        ids = np.array(self.tokenizer.encode(_SEPARATOR.join(["", *plain, ""]), add_special_tokens=False).ids, "<u4")
+        bounds = np.flatnonzero(ids == self.separator) * 4
+        data = ids.tobytes()
+        self.stems.update((stem, data[a + 4:b]) for stem, a, b in zip(plain, bounds.tolist(), bounds[1:].tolist()))
+        for stem in stems.difference(plain):
+            self.stems[stem] = np.array(self.tokenizer.encode(stem, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def encode(self, text: str) -> bytes:
+        """The ids as little-endian unsigned 32-bit numbers."""
         words = text.replace("\n", " ").split(" ")
-        if len(self.known) > _CACHED_WORDS:
-            self.known.clear()
-        new = list({word for word in words if word not in self.known})
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, np.uint32)
-        return np.concatenate([self.known[word] for word in words])
+        for recent in (self.words, self.stems):
+            if len(recent) > _RECENT_WORDS:
+                recent.clear()
+        parts = {}
+        for word in set(words).difference(self.words):
+            plain = word.lower() if word.isascii() else word
+            stem = plain.rstrip(_CLOSING)
+            if not stem[-1:].isalnum():
+                stem = plain
+            parts[word] = stem, plain[len(stem):]
+        self._learn({part for pair in parts.values() for part in pair}.difference(self.stems))
+        for word, (stem, closing) in parts.items():
+            self.words[word] = self.stems[stem] + self.stems[closing]
+        return b"".join(map(self.words.__getitem__, words))
+
+
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a worker process."""
+    return WordTokenizer(path)
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, length: int = 2048,
@@ -111,13 +142,14 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, length: i
     partly empty; these are cut into sequences whose lengths are powers of two,
     which need no padding."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+        tokenizer = word_tokenizer(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+        end = END_TOKEN.to_bytes(4, "little")
         first = TaskContext.get().partitionId() << 40
         group: list[tuple[int | None, np.ndarray]] = []
         tokens = 0
         for batch in slices(batches):
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = np.append(tokenizer.encode(text or ""), np.uint32(END_TOKEN)).astype("<u4")
+                ids = np.frombuffer(tokenizer.encode(text or "") + end, "<u4")
                 group.append((doc_id, ids))
                 tokens += len(ids)
                 if tokens >= group_tokens:
@@ -126,7 +158,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, length: i
         if group:
             yield from _pack_group(group, length, first)
 
-    return docs.select("doc_id", "text").mapInArrow(
+    return bounded(docs.select("doc_id", "text")).mapInArrow(
         pack, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
 
 

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .arrow import bounded
 from .shingles import batch_word_hashes
 
 FOLDS = 5
@@ -106,7 +107,7 @@ def learn_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], m
     known = labels.select("doc_id", *categories).dropna().dropDuplicates(["doc_id"])
     share = most_labelled / max(1, known.count())
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / float(1 << 20)
-    sample = docs.select("doc_id", "text").join(known.where(place < share), "doc_id").repartition(FOLDS, "doc_id")
+    sample = bounded(docs).select("doc_id", "text").join(known.where(place < share), "doc_id").repartition(FOLDS, "doc_id")
 
     def words_of(batches):
         for batch in batches:
@@ -117,7 +118,7 @@ def learn_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], m
     rows = sample.mapInPandas(words_of, schema).toPandas().sort_values("doc_id", ignore_index=True)
     spark = docs.sparkSession
     data = spark.sparkContext.broadcast((rows["words"].tolist(), rows[list(categories)].to_numpy(np.float64).reshape(len(rows), -1)))
-    fold = np.arange(len(rows)) % FOLDS
+    fold = np.random.default_rng(0).permutation(len(rows)) % FOLDS
     earlier = np.zeros((len(rows), 0))
     models: list[CategoryModel] = []
     for number in range(len(categories)):
