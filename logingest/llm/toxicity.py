@@ -117,7 +117,7 @@ def learn_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], m
     schema = "doc_id long, words binary" + "".join(f", `{c}` double" for c in categories)
     rows = sample.mapInPandas(words_of, schema).toPandas().sort_values("doc_id", ignore_index=True)
     spark = docs.sparkSession
-    data = spark.sparkContext.broadcast((rows["words"].tolist(), rows[list(categories)].to_numpy(np.float64).reshape(len(rows), -1)))
+    data = spark.sparkContext.broadcast((rows["words"].tolist(), rows[list(categories)].to_numpy(np.float64)))
     fold = np.random.default_rng(0).permutation(len(rows)) % FOLDS
     earlier = np.zeros((len(rows), 0))
     models: list[CategoryModel] = []
