@@ -20,8 +20,8 @@ MAX_EVENT_SECONDS = 253402271999
 # Java number parser would trim them.
 DECIMAL_NUMBER_PATTERN = r"^[\x00-\x20]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[\x00-\x20]*$"
 
-# Optionally signed ASCII digits, nothing else.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# Optionally signed ASCII digits, nothing else, not even a closing line break.
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def split_line(line: Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.parse import (
+    INTEGER_PATTERN,
     event_seconds,
     is_decimal_number,
     sql_item,
@@ -30,15 +31,27 @@ MESSAGE_REJECT_REASONS = (
 # Variant type names that count as JSON numbers or strings.
 _SCALAR_KINDS = ("STRING", "BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
+# One JSON object and nothing after it: parsed as the only item of an array.
+_ENVELOPE_TYPE = "array<map<string,variant>>"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 TOPIC_COLUMNS = ("topic", "partition", "offset", "timestamp")
 
 
+def parse_envelope(value: Column) -> Column:
+    """The envelope as map<string, variant>; null unless the value is exactly
+    one JSON object in standard notation."""
+    items = F.from_json(F.concat(F.lit("["), value.cast("string"), F.lit("]")), _ENVELOPE_TYPE, _STRICT_JSON)
+    # The array around the items makes them a variable, so they are parsed once.
+    return F.transform(F.array(items), lambda found: F.when(F.size(found) == 1, F.get(found, 0)))[0]
+
+
 def decode_envelope(value: Column) -> tuple[Column, Column]:
     """(map of text values, well-formed flag) from a binary or string JSON
     envelope. A JSON number counts as its text. The flag is false for a null
     or non-object value, broken JSON, or a value that is neither a string
     nor a number."""
-    return decode_raw(F.from_json(value.cast("string"), "map<string,variant>"))
+    return decode_raw(parse_envelope(value))
 
 
 def decode_raw(raw: Column) -> tuple[Column, Column]:
@@ -81,7 +94,7 @@ def judge_messages(messages: DataFrame, specs: dict[str, RecordSpec]) -> DataFra
     base = [F.col(c) for c in messages.columns]
     names = [f.name for f in union_columns(specs)]
     raw = _evaluate_once(messages, base, [
-        F.from_json(F.col("value").cast("string"), "map<string,variant>").alias("_raw")])
+        parse_envelope(F.col("value")).alias("_raw")])
     r = F.col("_raw")
     kinds = F.transform(F.map_values(r), lambda v: F.schema_of_variant(v))
     scalar = F.forall(kinds, lambda k: k.isin(*_SCALAR_KINDS) | k.startswith("DECIMAL"))
@@ -91,6 +104,7 @@ def judge_messages(messages: DataFrame, specs: dict[str, RecordSpec]) -> DataFra
         F.when(r.isNotNull(), text).alias("env"),
         F.map_keys(r).alias("keys"),
         (r.isNotNull() & F.coalesce(scalar, F.lit(False))).alias("_ok"),
+        F.coalesce(F.schema_of_variant(r[EVENT_TIME_FIELD]).rlike("^(?:DECIMAL|DOUBLE|FLOAT)"), F.lit(False)).alias("_fraction"),
         F.variant_get(r["table"], "$", "string").alias("_table"),
         F.variant_get(r["id"], "$", "string").alias("_id"),
     ])
@@ -109,10 +123,11 @@ def judge_messages(messages: DataFrame, specs: dict[str, RecordSpec]) -> DataFra
             if f.type_name == "double":
                 ok = ok & is_decimal_number(e[f.name])
             elif f.type_name == "int":
-                ok = ok & F.coalesce(e[f.name].rlike(r"^[+-]?[0-9]+$"), F.lit(False))
+                ok = ok & F.coalesce(e[f.name].rlike(INTEGER_PATTERN), F.lit(False))
         return ok
 
-    event = event_seconds(e[EVENT_TIME_FIELD])
+    # A number with a fraction or an exponent is no event time, even a whole one.
+    event = F.when(~F.col("_fraction"), event_seconds(e[EVENT_TIME_FIELD]))
     reason = (
         F.when(~F.col("_ok"), "bad_json")
         .when(~known, "unknown_type")
@@ -169,13 +184,12 @@ def first_delivery(records: DataFrame, order: tuple[str, ...] = ("partition", "o
     ).select("id", *payload, "copies")
 
 
-def last_delivery(records: DataFrame, order: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
-    """One record per id: the one with the largest position in `order`."""
+def first_delivery_by_column(records: DataFrame) -> DataFrame:
+    """What first_delivery returns, with one aggregate for each column, so
+    that a report's plan shuffles only the columns the report reads."""
+    position = F.struct("partition", "offset", "topic")
     payload = [c for c in records.columns if c != "id"]
-    key = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in payload if c not in order])
-    return records.groupBy("id").agg(F.max(key).alias("r"), F.count(F.lit(1)).alias("copies")).select(
-        "id", "r.*", "copies"
-    ).select("id", *payload, "copies")
+    return records.groupBy("id").agg(*[F.min_by(c, position).alias(c) for c in payload], F.count(F.lit(1)).alias("copies"))
 
 
 def select_topics(messages: DataFrame, topics) -> DataFrame:

@@ -27,12 +27,17 @@ def forecast_daily_volume(daily: DataFrame, end_day, horizon: int = 7, weeks: in
     """Forecast counts for the `horizon` days after `end_day` (a date)."""
     window_days = 7 * weeks
     start = F.date_sub(F.lit(end_day), window_days - 1)
+    first_seen = daily.groupBy("device_mac").agg(F.greatest(F.min("day"), start).alias("first"))
+    seen_days = F.date_diff(F.lit(end_day), "first") + 1
     recent = daily.where((F.col("day") >= start) & (F.col("day") <= F.lit(end_day)))
     per_weekday = recent.groupBy("device_mac", F.dayofweek("day").alias("dow")).agg(
-        (F.sum("records") / F.lit(weeks)).alias("dow_mean"))
-    overall = recent.groupBy("device_mac").agg(
-        (F.sum("records") / F.lit(window_days)).alias("mean"),
-        F.count(F.lit(1)).alias("history_days"))
+        F.sum("records").alias("dow_records"))
+    # How often the weekday came since the device was first seen.
+    back = F.pmod(F.dayofweek(F.lit(end_day)) - F.col("dow"), F.lit(7))
+    per_weekday = per_weekday.join(first_seen, "device_mac").select(
+        "device_mac", "dow", (F.col("dow_records") / (F.floor((seen_days - 1 - back) / 7) + 1)).alias("dow_mean"))
+    overall = recent.groupBy("device_mac").agg(F.sum("records").alias("records"), F.count(F.lit(1)).alias("history_days"))
+    overall = overall.join(first_seen, "device_mac").withColumn("mean", F.col("records") / seen_days)
     future = overall.select("device_mac", "mean", "history_days",
                             F.explode(F.sequence(F.date_add(F.lit(end_day), 1),
                                                  F.date_add(F.lit(end_day), horizon))).alias("day"))
@@ -43,18 +48,27 @@ def forecast_daily_volume(daily: DataFrame, end_day, horizon: int = 7, weeks: in
                     F.col("history_days").cast("bigint"))
 
 
-def volume_anomalies(daily: DataFrame, threshold: float = 3.5, min_days: int = 7,
-                     accuracy: int = 10000) -> DataFrame:
+def with_silent_days(daily: DataFrame) -> DataFrame:
+    """Add days without records, from a device's first day to the last day of
+    all data, with a count of 0."""
+    last = daily.agg(F.max("day")).first()[0]
+    days = daily.groupBy("device_mac").agg(F.min("day").alias("first")).select(
+        "device_mac", F.explode(F.sequence("first", F.lit(last))).alias("day"))
+    return days.join(daily, ["device_mac", "day"], "left").select("device_mac", "day", F.coalesce("records", F.lit(0)).alias("records"))
+
+
+def volume_anomalies(daily: DataFrame, threshold: float = 3.5, accuracy: int = 10000) -> DataFrame:
     """Device-days whose count departs from the device's median by more than
-    `threshold` robust standard deviations (1.4826 x MAD); devices with
-    fewer than `min_days` active days are not judged."""
+    `threshold` robust standard deviations (1.4826 x MAD). A day without
+    records counts as 0 once the device was seen, so a device that stops
+    reporting is flagged."""
+    daily = with_silent_days(daily)
     med = daily.groupBy("device_mac").agg(
-        F.percentile_approx("records", 0.5, accuracy).alias("median"),
-        F.count(F.lit(1)).alias("days"))
+        F.percentile_approx("records", 0.5, accuracy).alias("median"))
     dev = daily.join(med, "device_mac")
     mad = dev.groupBy("device_mac").agg(
         F.percentile_approx(F.abs(F.col("records") - F.col("median")), 0.5, accuracy).alias("mad"))
-    scored = dev.join(mad, "device_mac").where(F.col("days") >= min_days)
+    scored = dev.join(mad, "device_mac")
     scale = F.greatest(F.col("mad") * F.lit(1.4826), F.lit(1.0))
     z = (F.col("records") - F.col("median")) / scale
     return scored.select(

@@ -22,9 +22,10 @@ from ..operators.location import colocated_groups, device_points, estimate_locat
 from ..operators.merge import merge_by_key
 from ..operators.search import check_search_kinds, documents, ensure_index_mappings, mapping_rows
 from ..operators.sketches import heavy_hitters
-from ..operators.topic_records import first_delivery, last_delivery
+from ..operators.topic_records import first_delivery
 from ..operators.volume_models import daily_counts, forecast_daily_volume, volume_anomalies
 from ..operators.warehouse import (
+    add_partitions,
     append_partitioned,
     create_database,
     create_record_tables as _create_tables,
@@ -57,6 +58,11 @@ def _database(database: str | None) -> str:
 
 # ---------------------------------------------------------------- main load
 
+def written_dates(rows: DataFrame) -> list[dict]:
+    """The date partitions that rows belong to, at most a few per day of data."""
+    return [row.asDict() for row in rows.select(*PARTITION_COLUMNS).distinct().collect()]
+
+
 def write_typed_tables(spark: SparkSession, judged: DataFrame, specs: dict[str, RecordSpec],
                        table_root: str, database: str) -> dict[str, str]:
     """Create each type's table if absent, append its accepted rows
@@ -68,8 +74,9 @@ def write_typed_tables(spark: SparkSession, judged: DataFrame, specs: dict[str,
     def load(t: str, spec: RecordSpec):
         def step():
             rows = accepted.where(F.col("record_type") == t).select(*typed_columns(spec, "env"))
-            append_partitioned(with_date_partitions(rows), f"{table_root.rstrip('/')}/{t}")
-            register_partitions(spark, tables[t])
+            rows = with_date_partitions(rows)
+            append_partitioned(rows, f"{table_root.rstrip('/')}/{t}")
+            add_partitions(spark, tables[t], written_dates(rows))
         return step
 
     run_concurrently((load(t, spec) for t, spec in specs.items()), spark)
@@ -85,19 +92,21 @@ def write_rejects(judged: DataFrame, reject_dir: str) -> None:
 
 def load_topic(spark: SparkSession, tables_dir: str, work_dir: str | None = None, topics=DEFAULT_TOPICS,
                database: str | None = None) -> tuple[DataFrame, dict[str, str]]:
-    """The main load. Decoding is done once and cached while the typed
-    tables and the rejects are written. Returns (per-message outcome,
-    tables by type)."""
-    work_dir = work_dir or new_work_dir(spark, "load")
+    """The main load. Messages are decoded and judged once, and written to the
+    work folder; the typed tables, the rejects and the outcome are all made
+    from that. Returns (per-message outcome, tables by type)."""
+    work_dir = (work_dir or new_work_dir(spark, "load")).rstrip("/")
     specs = record_specs(spark, tables_dir)
-    judged = judged_messages(spark, tables_dir, topics, specs).persist()
-    try:
-        tables = write_typed_tables(spark, judged, specs, f"{work_dir.rstrip('/')}/tables", _database(database))
-        write_rejects(judged, f"{work_dir.rstrip('/')}/rejects")
-    finally:
-        judged.unpersist()
-    outcome = judged_messages(spark, tables_dir, topics, specs).select(*OUTCOME_COLUMNS)
-    return outcome, tables
+    judged = store_once(judged_messages(spark, tables_dir, topics, specs), f"{work_dir}/judged-{uuid.uuid4().hex[:12]}")
+    tables = write_typed_tables(spark, judged, specs, f"{work_dir}/tables", _database(database))
+    write_rejects(judged, f"{work_dir}/rejects")
+    return judged.select(*OUTCOME_COLUMNS), tables
+
+
+def store_once(df: DataFrame, path: str) -> DataFrame:
+    """Write a result and return it as read back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def load_topic_to_tables(spark: SparkSession, tables_dir: str, work_dir: str | None = None, topics=DEFAULT_TOPICS,
@@ -151,32 +160,42 @@ def read_one_collect_date(spark: SparkSession, tables_dir: str, work_dir: str |
     return read_one_date(spark, tables[record_type], d.year, d.month, d.day)
 
 
+def replace_dates(spark: SparkSession, table: str, rows: DataFrame, lo: dt.date, hi: dt.date) -> None:
+    """Make `rows` all that the table has from `lo` to `hi`."""
+    dates = written_dates(rows)
+    for old in list_partitions(spark, table).collect():
+        date = {name: old[name] for name in PARTITION_COLUMNS}
+        if lo <= dt.date(*date.values()) <= hi and date not in dates:
+            # Overwriting with no rows removes the date's files as well.
+            named = ", ".join(f"{name}={value}" for name, value in date.items())
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({named}) SELECT * FROM {{none}}",
+                      none=rows.drop(*PARTITION_COLUMNS).limit(0))
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({named})")
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first().data_type
+    (rows.hint("rebalance", *PARTITION_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*PARTITION_COLUMNS).parquet(location))
+    add_partitions(spark, table, dates)
+
+
 def reload_dates_idempotent(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                             from_date: str = "2024-03-10", to_date: str = "2024-03-12",
                             runs: int = 2, database: str | None = None) -> DataFrame:
     """Backfill: after the main load, replace the date partitions in
     [from_date, to_date] with the accepted messages collected on those dates,
-    `runs` times. Only partitions in the range are rewritten (dynamic
-    partition overwrite), so other dates are untouched and a rerun changes
-    nothing. Returns stored rows per type and date."""
+    `runs` times. Other dates are untouched and a rerun changes nothing; a date
+    in the range without accepted messages is emptied and no longer listed.
+    Each run decodes the topic once. Returns stored rows per type and date."""
     specs = record_specs(spark, tables_dir)
+    work_dir = (work_dir or new_work_dir(spark, "reload")).rstrip("/")
     _, tables = load_topic(spark, tables_dir, work_dir, database=database)
     lo, hi = dt.date.fromisoformat(from_date), dt.date.fromisoformat(to_date)
     for _ in range(runs):
-        judged = judged_messages(spark, tables_dir, DEFAULT_TOPICS, specs)
-        in_range = judged.where(F.col("reject_reason").isNull()
-                                & F.col("collect_date").between(F.lit(lo), F.lit(hi)))
+        accepted = judged_messages(spark, tables_dir, DEFAULT_TOPICS, specs).where(
+            F.col("reject_reason").isNull() & F.col("collect_date").between(F.lit(lo), F.lit(hi)))
+        accepted = store_once(accepted.select("record_type", "env"), f"{work_dir}/reload-{uuid.uuid4().hex[:12]}")
         for t, spec in specs.items():
-            rows = with_date_partitions(
-                in_range.where(F.col("record_type") == t).select(*typed_columns(spec, "env")))
-            fresh = {(r.year, r.month, r.day) for r in rows.select(*PARTITION_COLUMNS).distinct().collect()}
-            stale = [r for r in list_partitions(spark, tables[t]).collect()
-                     if lo <= dt.date(r.year, r.month, r.day) <= hi and (r.year, r.month, r.day) not in fresh]
-            for r in stale:
-                spark.sql(f"ALTER TABLE {tables[t]} DROP IF EXISTS PARTITION "
-                          f"(year={r.year}, month={r.month}, day={r.day})")
-            (rows.hint("rebalance", *PARTITION_COLUMNS).write.option("partitionOverwriteMode", "dynamic")
-             .insertInto(tables[t], overwrite=True))
+            rows = with_date_partitions(accepted.where(F.col("record_type") == t).select(*typed_columns(spec, "env")))
+            replace_dates(spark, tables[t], rows, lo, hi)
     out = None
     for t, ident in tables.items():
         c = read_table(spark, ident).groupBy(*PARTITION_COLUMNS).count().select(
@@ -395,8 +414,7 @@ def export_search_documents(spark: SparkSession, tables_dir: str, index_root: st
     index_root = index_root or new_work_dir(spark, "search")
     specs = record_specs(spark, tables_dir)
     ensure_index_mappings(spark, index_root, specs)
-    latest = last_delivery(topic_records(spark, tables_dir, topics, specs))
-    docs = documents(latest, specs, keep=("partition", "offset"))
+    docs = documents(topic_records(spark, tables_dir, topics, specs), specs, keep=("partition", "offset"))
     merged = merge_by_key(spark, f"{index_root.rstrip('/')}/documents", docs, ["index", "doc_id"],
                           ("partition", "offset"))
     return merged.select("index", "doc_id", "document")

@@ -6,26 +6,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators.topic_records import accepted_records, first_delivery, judge_messages, select_topics
-from ..session import read_table, spread_small_input
+from ..operators.topic_records import accepted_records, first_delivery_by_column, judge_messages, select_topics
+from ..session import read_table
 from ..spec import RecordSpec, specs_from_table
 
 DEFAULT_TOPICS = ("records",)
 
 
 def topic_messages(spark: SparkSession, tables_dir: str, topics=None) -> DataFrame:
-    return spread_small_input(select_topics(read_table(spark, tables_dir, "record_topic"), topics))
-
-
-_SPECS: dict[str, dict[str, RecordSpec]] = {}
+    return select_topics(read_table(spark, tables_dir, "record_topic"), topics)
 
 
 def record_specs(spark: SparkSession, tables_dir: str) -> dict[str, RecordSpec]:
-    """The record specs of a tables folder, read once per process (the spec
-    table is fixed configuration)."""
-    if tables_dir not in _SPECS:
-        _SPECS[tables_dir] = specs_from_table(read_table(spark, tables_dir, "record_fields"))
-    return _SPECS[tables_dir]
+    """The record specs that the folder's spec table holds now."""
+    return specs_from_table(read_table(spark, tables_dir, "record_fields"))
 
 
 def judged_messages(spark: SparkSession, tables_dir: str, topics=DEFAULT_TOPICS,
@@ -44,4 +38,4 @@ def topic_records(spark: SparkSession, tables_dir: str, topics=DEFAULT_TOPICS,
 def unique_records(spark: SparkSession, tables_dir: str, topics=DEFAULT_TOPICS,
                    specs: dict[str, RecordSpec] | None = None) -> DataFrame:
     """Accepted, typed records, one per id (lowest partition, offset kept)."""
-    return first_delivery(topic_records(spark, tables_dir, topics, specs))
+    return first_delivery_by_column(topic_records(spark, tables_dir, topics, specs))

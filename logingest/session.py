@@ -58,16 +58,3 @@ def table_file(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table file of a folder of tables."""
     return spark.read.parquet(table_file(tables_dir, name))
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input that has fewer splits than the cluster has cores.
-
-    Decoding and checking a message costs far more CPU than reading it, so a
-    small input read as one or two splits would leave most cores idle; it is
-    dealt round-robin over all cores first. Inputs with enough splits (any
-    large one) are returned unchanged, with no shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
