@@ -25,7 +25,7 @@ from .storage import Workspace
 PERMUTATIONS = 256
 _FACTORS = mix(np.arange(1, PERMUTATIONS + 1, dtype=np.uint64)) | np.uint64(1)
 _SHIFTS = mix(np.arange(1, PERMUTATIONS + 1, dtype=np.uint64) + np.uint64(1 << 32))
-_BLOCK = 2048
+_BLOCK = 128  # elements whose values for all functions fit a processor's cache
 
 
 def minima(elements: np.ndarray) -> np.ndarray:
@@ -33,8 +33,9 @@ def minima(elements: np.ndarray) -> np.ndarray:
     functions x -> (a * x + b) mod 2**64, of which the high half counts."""
     least = np.full(PERMUTATIONS, 0xFFFFFFFFFFFFFFFF, np.uint64)
     for start in range(0, len(elements), _BLOCK):
-        part = elements[start:start + _BLOCK]
-        np.minimum(least, (_FACTORS[:, None] * part + _SHIFTS[:, None]).min(axis=1), out=least)
+        values = elements[start:start + _BLOCK, None] * _FACTORS
+        values += _SHIFTS
+        np.minimum(least, values.min(axis=0), out=least)
     return least >> np.uint64(32)
 
 
