@@ -44,7 +44,8 @@ def estimate_locations(points: DataFrame, radius: float = 0.05, max_rounds: int
     when nothing is kept (the centre stays), or after `max_rounds` rounds.
     Returns device_mac, longitude, latitude, points, rounds."""
     r2 = radius * radius
-    pts = points.select("device_mac", "x", "y", "w")
+    # Stored once, so that rounds do not read and decode the records again.
+    pts = _cut(points.select("device_mac", "x", "y", "w"), checkpoint)
     state = pts.groupBy("device_mac").agg(
         (F.sum(F.col("x") * F.col("w")) / F.sum("w")).alias("cx"),
         (F.sum(F.col("y") * F.col("w")) / F.sum("w")).alias("cy"),
