@@ -33,6 +33,26 @@ def device_silence_gaps(records: DataFrame, threshold: int = 21600) -> DataFrame
     )
 
 
+def silence_within_data(records: DataFrame, threshold: int = 21600) -> DataFrame:
+    """All silences of a device longer than `threshold` seconds, also the one
+    from the first record of any device to its own first (kind `leading`) and
+    the one from its last record to the last of any device (`trailing`)."""
+    s = _bucket_summary(records, max(int(threshold), 1)).checkpoint()
+    data = s.agg(F.min("t_min").alias("start"), F.max("t_max").alias("end")).first()
+    w = Window.partitionBy("device_mac").orderBy("bucket")
+    near = s.select("device_mac", "t_min", "t_max", F.lag("t_max").over(w).alias("earlier"), F.lead("t_min").over(w).alias("later"))
+
+    def silence(kind, start, end):
+        return F.struct(kind.alias("kind"), start.alias("gap_start"), end.alias("gap_end"))
+
+    found = near.select("device_mac", F.inline(F.array(
+        silence(F.when(F.col("earlier").isNull(), "leading").otherwise("inner"),
+                F.coalesce("earlier", F.lit(data.start).cast("bigint")), F.col("t_min")),
+        silence(F.lit("trailing"), F.col("t_max"), F.when(F.col("later").isNull(), F.lit(data.end).cast("bigint"))))))
+    length = F.col("gap_end") - F.col("gap_start")
+    return found.where(length > threshold).withColumn("gap_seconds", length)
+
+
 def device_activity_sessions(records: DataFrame, gap: int = 1800) -> DataFrame:
     """Sessions of a device's records: a record starts a new session when its
     time exceeds the previous record's by more than `gap`."""

@@ -18,6 +18,7 @@ from ..functions.time import local_date
 from ..operators import reports
 from ..operators.activity import device_activity_sessions as _sessions
 from ..operators.activity import device_silence_gaps as _gaps
+from ..operators.activity import silence_within_data
 from ..operators.location import colocated_groups, device_points, estimate_locations
 from ..operators.merge import merge_by_key
 from ..operators.search import check_search_kinds, documents, ensure_index_mappings, mapping_rows
@@ -258,6 +259,13 @@ def device_silence_gaps(spark: SparkSession, tables_dir: str, threshold: int = 2
     return _gaps(unique_records(spark, tables_dir), threshold)
 
 
+def device_silence_gaps_with_calendar(spark: SparkSession, tables_dir: str, threshold: int = 21600) -> DataFrame:
+    """Silences of each device longer than `threshold` seconds, including those
+    before its first and after its last record, so that a device that stopped
+    reporting shows up."""
+    return silence_within_data(unique_records(spark, tables_dir), threshold)
+
+
 def device_first_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per device: first and last collection time, records, active days and
     distinct device numbers."""

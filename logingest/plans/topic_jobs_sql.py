@@ -120,6 +120,17 @@ p AS (SELECT device_mac, lag(collect_time) OVER (PARTITION BY device_mac ORDER B
 SELECT device_mac, gap_start, gap_end, gap_end - gap_start AS gap_seconds
 FROM p WHERE gap_start IS NOT NULL AND gap_end - gap_start > 21600"""
 
+DEVICE_SILENCE_GAPS_WITH_CALENDAR_SQL = "WITH " + RECORDS_CTE + r""",
+b AS (SELECT min(collect_time) AS data_start, max(collect_time) AS data_end FROM uniq),
+t AS (SELECT DISTINCT device_mac, collect_time FROM uniq),
+p AS (SELECT device_mac, collect_time, lag(collect_time) OVER w AS earlier, lead(collect_time) OVER w AS later
+      FROM t WINDOW w AS (PARTITION BY device_mac ORDER BY collect_time)),
+g AS (SELECT device_mac, CASE WHEN earlier IS NULL THEN 'leading' ELSE 'inner' END AS kind,
+             coalesce(earlier, data_start) AS gap_start, collect_time AS gap_end FROM p, b
+      UNION ALL
+      SELECT device_mac, 'trailing', collect_time, data_end FROM p, b WHERE later IS NULL)
+SELECT device_mac, kind, gap_start, gap_end, gap_end - gap_start AS gap_seconds FROM g WHERE gap_end - gap_start > 21600"""
+
 DEVICE_FIRST_LAST_SEEN_SQL = "WITH " + RECORDS_CTE + r"""
 SELECT device_mac, min(collect_time) AS first_seen, max(collect_time) AS last_seen, count(*) AS records,
   count(DISTINCT collect_date) AS active_days, count(DISTINCT device_number) AS device_numbers
