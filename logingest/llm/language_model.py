@@ -1,13 +1,15 @@
 """Score texts with a hashed maximum-entropy language model.
 
 Counts of all tokens of the training documents give a base model. On top, the
-most frequent words are predicted from the words before them: a word's class
-first, then the word within its class, each by a softmax over weights of hashed
-features (the previous word, the one before it, and both together). All other
-words share one entry, whose probability is dealt out as in the base model.
-
-Training starts from the word frequencies. In each round, every task improves
-the current weights on its own documents, and the changes are averaged.
+more frequent words are predicted from the words before them. They are the
+leaves of a tree, and each step from its root is a softmax over weights of
+hashed features (the previous word, the one before it, and both together). All
+other words share one leaf, whose probability is dealt out as in the base model.
+
+Training starts from the word frequencies and reads all training documents. In
+each round, every task improves the current weights on its own documents, and
+the changes are averaged. The numbers of leaves and weights grow with the square
+root of the count of tokens, about as fast as a language shows new words.
 Tokens are handled as 64-bit hashes.
 """
 
@@ -15,10 +17,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import isqrt
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,13 +29,19 @@ from .arrow import bounded, slices
 from .shingles import batch_word_hashes, mix
 from .storage import Workspace
 
-CLASSES = 64
-CLASS_WORDS = 32
-CLASS_ROWS = 1 << 13
-WORD_ROWS = 1 << 15
+BRANCHES = 32
+LEAST_WORDS = 1 << 13
+ROWS_PER_WORD = 4
+LEAST_ROWS = 1 << 16
 END = np.uint64(0x454E44)
 FREQUENT_TOKENS = 1 << 18
+# A task reads so many tokens for each row of weights that its texts outweigh its changes.
+TOKENS_PER_ROW = 32
+LEAST_TASKS = 8
+MERGED_AT_ONCE = 32
+_BLOCK = 4096
 _BATCH = 4096
+_CHANGES = "block int, task int, rows binary, times binary, changes binary"
 _SALTS = [np.uint64(s) for s in (0x51ED270B, 0xA24BAED4, 0x9FB21C65)]
 
 
@@ -50,6 +59,11 @@ class Counts:
         return np.log10((counts + 1) / (self.total + self.distinct + 1))
 
 
+def predicted_words(total: int) -> int:
+    """How many words have their own leaf after `total` tokens."""
+    return max(LEAST_WORDS, 4 * isqrt(total))
+
+
 def count_tokens(docs: DataFrame) -> DataFrame:
     """Counts of all tokens of all texts, with one end token for each document:
     token, n."""
@@ -74,33 +88,38 @@ def count_tokens(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
-def frequent_counts(counts: DataFrame, most: int = FREQUENT_TOKENS) -> Counts:
-    """Totals, and the `most` most frequent tokens by hash."""
+def frequent_counts(counts: DataFrame) -> Counts:
+    """Totals, and the most frequent tokens by hash, among them all that have
+    their own leaf."""
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count(F.lit(1)).alias("distinct")).first()
-    top = counts.orderBy(F.desc("n"), "token").limit(most).toPandas()
+    top = counts.orderBy(F.desc("n"), "token").limit(max(FREQUENT_TOKENS, predicted_words(total.total))).toPandas()
     tokens = top["token"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(tokens)
     return Counts(total.total, total.distinct, tokens[order], top["n"].to_numpy(np.int64)[order])
 
 
 class MaxEntModel:
-    """Weights of the features for classes and for words within classes."""
+    """A tree of words, and the weights of the features for its branches."""
 
     def __init__(self, counts: Counts):
-        frequent = np.argsort(-counts.counts, kind="stable")[:CLASSES * CLASS_WORDS - 1]
+        words = predicted_words(counts.total)
+        frequent = np.argsort(-counts.counts, kind="stable")[:words]
         # Entry 0 stands for all other words; entries are ordered by frequency.
         self.entry = np.zeros(len(counts.tokens) + 1, np.int64)
         self.entry[frequent] = np.arange(1, len(frequent) + 1)
-        mass = np.zeros(CLASSES * CLASS_WORDS)
-        mass[1:len(frequent) + 1] = (counts.counts[frequent] + 1) / (counts.total + counts.distinct + 1)
+        mass = np.zeros(len(frequent) + 1)
+        mass[1:] = (counts.counts[frequent] + 1) / (counts.total + counts.distinct + 1)
         mass[0] = max(1 - mass.sum(), 1e-12)
         self.other = mass[0]
-        mass = mass.reshape(CLASSES, CLASS_WORDS)
-        with np.errstate(divide="ignore"):
-            self.class_bias = np.maximum(np.log(mass.sum(axis=1)), -60).astype(np.float32)
-            self.word_bias = np.maximum(np.log(mass), -60).astype(np.float32)
-        self.class_weights = np.zeros((CLASS_ROWS, CLASSES), np.float32)
-        self.word_weights = np.zeros((WORD_ROWS, CLASS_WORDS), np.float32)
+        # From the root down, the log mass of each node's branches.
+        self.biases: list[np.ndarray] = []
+        while not self.biases or len(mass) > 1:
+            mass = np.pad(mass, (0, -len(mass) % BRANCHES)).reshape(-1, BRANCHES)
+            with np.errstate(divide="ignore"):
+                self.biases.insert(0, np.maximum(np.log(mass), -60).astype(np.float32))
+            mass = mass.sum(axis=1)
+        rows = max(LEAST_ROWS, 1 << (ROWS_PER_WORD * words - 1).bit_length())
+        self.weights = np.zeros((rows, BRANCHES), np.float32)
 
     def features(self, entries: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Three hashes for each token; nothing reaches over a document's start."""
@@ -113,51 +132,74 @@ class MaxEntModel:
         return np.stack([mix(before ^ (_SALTS[0] << np.uint64(32))), mix(second ^ (_SALTS[1] << np.uint64(32))),
                          mix((before << np.uint64(20)) ^ second ^ (_SALTS[2] << np.uint64(32)))])
 
-    def _rows(self, features: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        by_class = mix(features + (classes.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15))
-        return (features & np.uint64(CLASS_ROWS - 1)).astype(np.intp), (by_class & np.uint64(WORD_ROWS - 1)).astype(np.intp)
-
-    def _exponentials(self, bias: np.ndarray, weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        scores = weights[rows[0]]
-        scores += weights[rows[1]]
-        scores += weights[rows[2]]
-        scores += bias
-        return np.exp(scores, out=scores)
+    def _steps(self, entries: np.ndarray, features: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each step from the root to the entries: the rows of weights, the
+        branches taken, and the exponentials of all branches' scores."""
+        for level, bias in enumerate(self.biases):
+            below = BRANCHES ** (len(self.biases) - level - 1)
+            nodes, taken = entries // (below * BRANCHES), entries // below % BRANCHES
+            salts = (nodes.astype(np.uint64) * np.uint64(16) + np.uint64(level + 1)) * np.uint64(0x9E3779B97F4A7C15)
+            rows = (mix(features + salts) & np.uint64(len(self.weights) - 1)).astype(np.intp)
+            scores = self.weights[rows[0]]
+            scores += self.weights[rows[1]]
+            scores += self.weights[rows[2]]
+            scores += bias[nodes]
+            yield rows, taken, np.exp(scores, out=scores)
 
     def log_chances(self, entries: np.ndarray, features: np.ndarray) -> np.ndarray:
         """The natural log probability of each entry after its features."""
-        out = np.empty(len(entries))
+        out = np.zeros(len(entries))
         for i in range(0, len(entries), _BATCH):
             part = entries[i:i + _BATCH]
-            classes, slots = part // CLASS_WORDS, part % CLASS_WORDS
-            class_rows, word_rows = self._rows(features[:, i:i + _BATCH], classes)
-            each = np.arange(len(part))
-            by_class = self._exponentials(self.class_bias, self.class_weights, class_rows)
-            by_word = self._exponentials(self.word_bias[classes], self.word_weights, word_rows)
-            out[i:i + _BATCH] = np.log(by_class[each, classes] / by_class.sum(axis=1)) + np.log(by_word[each, slots] / by_word.sum(axis=1))
+            for _, taken, scores in self._steps(part, features[:, i:i + _BATCH]):
+                out[i:i + _BATCH] += np.log(scores[np.arange(len(part)), taken] / scores.sum(axis=1))
         return out
 
-    def learn(self, entries: np.ndarray, features: np.ndarray, rate: float, squares: list[np.ndarray]) -> None:
+    def learn(self, entries: np.ndarray, features: np.ndarray, rate: float, moved: np.ndarray) -> None:
         """Gradient steps over batches; a row's steps shrink with what it has
         moved so far."""
         for i in range(0, len(entries), _BATCH):
             part = entries[i:i + _BATCH]
-            classes, slots = part // CLASS_WORDS, part % CLASS_WORDS
-            class_rows, word_rows = self._rows(features[:, i:i + _BATCH], classes)
-            each = np.arange(len(part))
-            for weights, bias, rows, truth, moved in (
-                    (self.class_weights, self.class_bias, class_rows, classes, squares[0]),
-                    (self.word_weights, self.word_bias[classes], word_rows, slots, squares[1])):
-                error = self._exponentials(bias, weights, rows)
+            for rows, taken, error in self._steps(part, features[:, i:i + _BATCH]):
                 error /= -error.sum(axis=1, keepdims=True)
-                error[each, truth] += 1
+                error[np.arange(len(part)), taken] += 1
                 for row in rows:
                     order = np.argsort(row, kind="stable")
                     firsts = np.flatnonzero(np.diff(row[order], prepend=-1))
                     slope = np.add.reduceat(error[order], firsts, axis=0)
                     touched = row[order[firsts]]
-                    moved[touched] += slope ** 2
-                    weights[touched] += rate * slope / np.sqrt(moved[touched] + 1)
+                    squares = moved[touched] + slope ** 2
+                    moved[touched] = squares
+                    self.weights[touched] += rate * slope / np.sqrt(squares + 1)
+
+
+def _pack(block: int, task: int, times: np.ndarray, changes: np.ndarray) -> pa.RecordBatch:
+    """The mean changes of a block's rows that `times` tasks have changed."""
+    rows = np.flatnonzero(times)
+    return pa.RecordBatch.from_arrays(
+        [pa.array([block], pa.int32()), pa.array([task], pa.int32()), pa.array([rows.astype(np.int16).tobytes()]),
+         pa.array([times[rows].astype(np.int32).tobytes()]), pa.array([changes[rows].astype(np.float16).tobytes()])],
+        names=["block", "task", "rows", "times", "changes"])
+
+
+def _add(times: np.ndarray, sums: np.ndarray, found: dict) -> None:
+    """Add packed changes to a block's sums."""
+    rows, n = np.frombuffer(found["rows"], np.int16), np.frombuffer(found["times"], np.int32)
+    times[rows] += n
+    sums[rows] += np.frombuffer(found["changes"], np.float16).reshape(len(rows), -1) * n[:, None].astype(np.float32)
+
+
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Average the changes of equal blocks and tasks."""
+    held: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
+    for batch in slices(batches, 1):
+        for found in batch.to_pylist():
+            key = found["block"], found["task"]
+            if key not in held:
+                held[key] = np.zeros(_BLOCK, np.int64), np.zeros((_BLOCK, BRANCHES), np.float32)
+            _add(*held[key], found)
+    for (block, task), (times, sums) in held.items():
+        yield _pack(block, task, times, sums / np.maximum(times, 1)[:, None])
 
 
 def _entries(words: list[np.ndarray], counts: Counts, model: MaxEntModel) -> tuple[np.ndarray, ...]:
@@ -173,48 +215,59 @@ def _entries(words: list[np.ndarray], counts: Counts, model: MaxEntModel) -> tup
     return tokens, at, model.entry[at], starts
 
 
-def train(docs: DataFrame, counts: Counts, most_documents: int = 3_000, rounds: int = 3, tasks: int = 8, rate: float = 0.5) -> MaxEntModel:
-    """Fit the weights on about `most_documents` documents, chosen by a hash of
-    their texts. The size of a round's changes depends on the count of tasks and
-    the tables of weights alone."""
+def train(docs: DataFrame, counts: Counts, rounds: int = 3, rate: float = 0.5) -> MaxEntModel:
+    """Fit the weights on all documents. The tasks' changes are merged in a tree,
+    so that the driver receives about as much as the table of weights holds."""
     model = MaxEntModel(counts)
-    share = min(1.0, most_documents / max(1, docs.count()))
-    place = F.pmod(F.xxhash64("text", "doc_id"), F.lit(1 << 20)) / float(1 << 20)
-    work = Workspace(docs.sparkSession, "language-model")
-    sample = work.store(docs.where(place < share).select("doc_id", "text")).repartition(tasks, F.xxhash64("text", "doc_id")).select("text")
+    spark = docs.sparkSession
+    work = Workspace(spark, "language-model")
+    tasks = max(LEAST_TASKS, -(-counts.total // (TOKENS_PER_ROW * len(model.weights))))
+    known = spark.sparkContext.broadcast((counts, model))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, model = known.value
+        for batch in slices(batches, 200):
+            _, _, entries, starts = _entries(list(batch_word_hashes(batch.column("text").to_pylist())), counts, model)
+            parts = [part.tobytes() for part in np.split(entries.astype(np.int32), starts[1:])]
+            yield pa.RecordBatch.from_arrays([batch.column("place"), pa.array(parts, pa.binary())], names=["place", "entries"])
+
+    encoded = work.store(docs.select("text", F.xxhash64("text", "doc_id").alias("place")).mapInArrow(encode, "place long, entries binary"))
     for _ in range(rounds):
-        current = docs.sparkSession.sparkContext.broadcast((counts, model))
+        current = spark.sparkContext.broadcast(model)
 
         def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            counts, given = current.value
+            given = current.value
             own = MaxEntModel.__new__(MaxEntModel)
-            own.__dict__.update(given.__dict__, class_weights=given.class_weights.copy(), word_weights=given.word_weights.copy())
-            squares = [np.zeros_like(own.class_weights), np.zeros_like(own.word_weights)]
+            own.__dict__.update(given.__dict__, weights=given.weights.copy())
+            moved = np.zeros_like(own.weights)
             for batch in slices(batches, 200):
-                _, _, entries, starts = _entries(list(batch_word_hashes(batch.column("text").to_pylist())), counts, own)
-                own.learn(entries, own.features(entries, starts), rate, squares)
-            for table, new, old, moved in ((0, own.class_weights, given.class_weights, squares[0]), (1, own.word_weights, given.word_weights, squares[1])):
-                rows = np.flatnonzero(moved.any(axis=1))
-                for i in range(0, len(rows), 4096):
-                    part = rows[i:i + 4096]
-                    yield pa.RecordBatch.from_pylist([{"table": table, "rows": part.tobytes(),
-                                                       "changes": (new[part] - old[part]).astype(np.float16).tobytes()}])
-
-        tables = (model.class_weights, model.word_weights)
-        sums = [np.zeros_like(t) for t in tables]
-        times = [np.zeros(len(t), np.float32) for t in tables]
-        for found in sample.mapInArrow(improve, "table long, rows binary, changes binary").collect():
-            rows = np.frombuffer(found.rows, np.int64)
-            sums[found.table][rows] += np.frombuffer(found.changes, np.float16).reshape(len(rows), -1)
-            times[found.table][rows] += 1
-        for weights, change, n in zip(tables, sums, times):
-            weights += change / np.maximum(n, 1)[:, None]
+                parts = [np.frombuffer(part, np.int32) for part in batch.column("entries").to_pylist()]
+                entries = np.concatenate(parts).astype(np.int64)
+                starts = np.concatenate(([0], np.cumsum([len(part) for part in parts])[:-1])).astype(np.int64)
+                own.learn(entries, own.features(entries, starts), rate, moved)
+            for i in range(0, len(moved), _BLOCK):
+                times = moved[i:i + _BLOCK].any(axis=1).astype(np.int64)
+                if times.any():
+                    yield _pack(i // _BLOCK, TaskContext.get().partitionId(), times, own.weights[i:i + _BLOCK] - given.weights[i:i + _BLOCK])
+
+        changes = encoded.repartition(tasks, "place").select("entries").mapInArrow(improve, _CHANGES)
+        left = tasks
+        while left > 1:
+            left = -(-left // MERGED_AT_ONCE)
+            changes = (changes.withColumn("task", F.floor(F.col("task") / MERGED_AT_ONCE).cast("int"))
+                       .repartition("block", "task").mapInArrow(_merge, _CHANGES))
+        times, sums = np.zeros(len(model.weights), np.int64), np.zeros_like(model.weights)
+        for found in changes.toLocalIterator():
+            at = slice(found.block * _BLOCK, (found.block + 1) * _BLOCK)
+            _add(times[at], sums[at], found.asDict())
+        model.weights += sums / np.maximum(times, 1)[:, None].astype(np.float32)
         current.destroy()
+    known.destroy()
     work.clear()
     return model
 
 
-def score_documents(docs: DataFrame, held_out: Column, most_documents: int = 3_000) -> DataFrame:
+def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     """Score all whole texts, learning from those for which `held_out` is not
     true. `docs` has doc_id and text; a null text is empty.
 
@@ -228,7 +281,7 @@ def score_documents(docs: DataFrame, held_out: Column, most_documents: int = 3_0
     training = rows.where(~F.col("held_out"))
     all_counts = work.store(count_tokens(training))
     counts = frequent_counts(all_counts)
-    model = train(training, counts, most_documents)
+    model = train(training, counts)
     shared = spark.sparkContext.broadcast((counts, model))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

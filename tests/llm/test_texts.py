@@ -5,10 +5,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from logingest.llm import personal_data
-from logingest.llm.language_model import score_documents
+from logingest.llm.language_model import Counts, MaxEntModel, score_documents
 from logingest.llm.language_profiles import identify_languages, keep_identified
 from logingest.llm.toxicity import classify_toxicity
 
@@ -96,3 +97,16 @@ def test_language_model_scores(spark, documents):
     assert sum(row.score for row in unseen) > sum(row.base_score for row in unseen)
     assert score_documents(documents, F.lit(None).cast("boolean")).count() == documents.count()
     assert score_documents(documents.limit(0), F.lit(False)).count() == 0
+
+
+def test_language_model_learns_all_words_from_all_documents(spark):
+    # Made-up words: each of 3,000 is always followed by the same other one.
+    texts = [f"a{i % 1500} b{i % 1500} " * 10 for i in range(4500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert all(row.score > row.base_score + 5 for row in score_documents(docs, F.lit(False)).collect())
+
+
+def test_language_model_grows_with_its_counts():
+    tokens = np.arange(1 << 18, dtype=np.uint64)
+    small, large = (MaxEntModel(Counts(total, len(tokens), tokens, np.ones(len(tokens), np.int64))) for total in (10**6, 10**9))
+    assert large.entry.max() > 10 * small.entry.max() and len(large.weights) > 4 * len(small.weights)
