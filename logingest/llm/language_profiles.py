@@ -8,7 +8,7 @@ length. The language with the smallest sum wins.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -22,6 +22,7 @@ from .arrow import bounded, slices
 
 PROFILE_SIZE = 400
 UNDETERMINED = "und"
+_BEGINNINGS = (12, 25, 50, 100, 200, 400)
 
 
 @cache
@@ -44,16 +45,21 @@ def _top(codes: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
     return codes[np.argsort(-counts, kind="stable")[:size]]
 
 
+def _labelled_sample(labelled: DataFrame, docs_per_language: int) -> DataFrame:
+    """lang and text of about `docs_per_language` documents of each language,
+    chosen by a hash of doc_id; all of them if there are fewer."""
+    rows = bounded(labelled).where(F.col("lang").isNotNull()).select("doc_id", "text", "lang")
+    share = rows.groupBy("lang").agg((F.lit(float(docs_per_language)) / F.count(F.lit(1))).alias("share"))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / float(1 << 20)
+    return rows.join(share, "lang").where(place < F.col("share")).select("lang", "text")
+
+
 def learn_profiles(labelled: DataFrame, docs_per_language: int = 5000, size: int = PROFILE_SIZE) -> dict[str, list[int]]:
     """The most frequent n-grams of each language, most frequent first.
 
     `labelled` has doc_id, text and lang; rows with a null lang are ignored.
-    About `docs_per_language` documents of each language are used, chosen by
-    a hash of doc_id; all of them if there are fewer."""
-    rows = bounded(labelled).where(F.col("lang").isNotNull()).select("doc_id", "text", "lang")
-    share = rows.groupBy("lang").agg((F.lit(float(docs_per_language)) / F.count(F.lit(1))).alias("share"))
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / float(1 << 20)
-    sample = rows.join(share, "lang").where(place < F.col("share")).select("lang", "text")
+    About `docs_per_language` documents of each language are used."""
+    sample = _labelled_sample(labelled, docs_per_language)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -73,30 +79,86 @@ def learn_profiles(labelled: DataFrame, docs_per_language: int = 5000, size: int
     return {row.lang: [x.ngram for x in row.ranked] for row in top.collect()}
 
 
-def predict_language(text: Column, profiles: dict[str, list[int]], size: int = PROFILE_SIZE) -> Column:
-    """A struct of lang_pred and score for each whole text.
-
-    The score is 1 minus the mean distance as a share of the largest one.
-    Texts that are null or have no letters get `und` and 0, as do all texts
-    if there are no profiles. Ties go to the first language in code-point
-    order."""
+def _scorer(profiles: dict[str, list[int]], size: int) -> Callable[[str | None], tuple[int, np.ndarray]]:
+    """A function that gives how many n-grams of a text are compared, and its
+    score for each language in code-point order."""
     langs = sorted(profiles)
     known = np.unique(np.array([g for lang in langs for g in profiles[lang]], np.int64))
     places = np.full((len(known) + 1, len(langs)), -1, np.int32)
     for i, lang in enumerate(langs):
         places[np.searchsorted(known, profiles[lang]), i] = np.arange(len(profiles[lang]))
 
-    def predict(text: str | None) -> tuple[str, float]:
+    def score(text: str | None) -> tuple[int, np.ndarray]:
         codes, counts = ngram_counts(text)
-        if not len(codes) or not langs:
-            return UNDETERMINED, 0.0
+        if not len(codes) or not len(known):
+            return 0, np.zeros(len(langs))
         top = _top(codes, counts, size)
         at = np.searchsorted(known, top)
         at[known[np.minimum(at, len(known) - 1)] != top] = len(known)
         theirs = places[at]
         distance = np.where(theirs < 0, size, np.abs(theirs - np.arange(len(top))[:, None])).sum(axis=0)
-        best = int(distance.argmin())
-        return langs[best], 1.0 - float(distance[best]) / (size * len(top))
+        return len(top), 1.0 - distance / (size * len(top))
+
+    return score
+
+
+def least_scores(labelled: DataFrame, profiles: dict[str, list[int]], docs_per_language: int = 5000,
+                 size: int = PROFILE_SIZE) -> list[float]:
+    """The least score of a text in a known language, by the bit length of its
+    count of n-grams, as short texts score differently.
+
+    Labelled texts and their beginnings are scored for their own language, and
+    for the best other one, as if theirs were unknown. The least score parts
+    the two; where they overlap, losing a text in a known language weighs ten
+    times as much as keeping one in an unknown language."""
+    langs, score = sorted(profiles), _scorer(profiles, size)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            found = []
+            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
+                text = text or ""
+                for part in (*(text[:n] for n in _BEGINNINGS if n < len(text)), text):
+                    n, scores = score(part)
+                    if n and lang in profiles:
+                        own = langs.index(lang)
+                        found.append((n.bit_length(), True, int(100 * scores[own])))
+                        found += [(n.bit_length(), False, int(100 * np.delete(scores, own).max()))] if len(langs) > 1 else []
+            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.int32(), pa.bool_(), pa.int32()))],
+                                             names=["length", "own", "score"])
+
+    counts = np.zeros((size.bit_length() + 1, 2, 101))
+    for row in _labelled_sample(labelled, docs_per_language).mapInArrow(compare, "length int, own boolean, score int").groupBy("length", "own", "score").count().collect():
+        counts[row.length, int(row.own), row.score] = row["count"]
+    seen = np.flatnonzero(counts[:, 1].any(axis=1))
+    least = []
+    for other, own in counts[seen]:
+        lost = np.concatenate(([0], np.cumsum(own))) / own.sum()
+        if other.any():
+            wrong = 10 * lost + 1 - np.concatenate(([0], np.cumsum(other))) / other.sum()
+            least.append(float(np.flatnonzero(wrong <= wrong.min() + 1e-9).mean()) / 100)
+        else:
+            least.append(float(np.flatnonzero(lost <= 0.001).max()) / 100)
+    return np.interp(np.arange(len(counts)), seen, least).tolist() if least else [0.0] * len(counts)
+
+
+def predict_language(text: Column, profiles: dict[str, list[int]], size: int = PROFILE_SIZE,
+                     least: list[float] | None = None) -> Column:
+    """A struct of lang_pred and score for each whole text.
+
+    The score is 1 minus the mean distance as a share of the largest one.
+    Texts that are null or have no letters get `und` and 0, as do all texts
+    if there are no profiles. Texts that score less than `least` has for their
+    length get `und` too. Ties go to the first language in code-point order."""
+    langs, scores_of = sorted(profiles), _scorer(profiles, size)
+
+    def predict(text: str | None) -> tuple[str, float]:
+        n, scores = scores_of(text)
+        if not n:
+            return UNDETERMINED, 0.0
+        best = int(scores.argmax())
+        known = least is None or scores[best] >= least[n.bit_length()]
+        return langs[best] if known else UNDETERMINED, float(scores[best])
 
     @F.pandas_udf("lang_pred string, score double")
     def languages(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -114,10 +176,10 @@ def identify_languages(docs: DataFrame, labelled: DataFrame | None = None, docs_
     return found.withColumns({"lang_pred": F.col("_language.lang_pred"), "score": F.col("_language.score")}).drop("_language")
 
 
-def keep_identified(docs: DataFrame, least_score: float = 0.1) -> DataFrame:
+def keep_identified(docs: DataFrame) -> DataFrame:
     """Drop documents in no known language: those without letters, and those
     whose n-grams are far from every profile. A null lang is filled in."""
     profiles = learn_profiles(docs)
-    found = docs.withColumn("_language", predict_language(F.col("text"), profiles))
-    kept = found.where((F.col("_language.lang_pred") != UNDETERMINED) & (F.col("_language.score") >= least_score))
+    found = docs.withColumn("_language", predict_language(F.col("text"), profiles, least=least_scores(docs, profiles)))
+    kept = found.where(F.col("_language.lang_pred") != UNDETERMINED)
     return kept.withColumn("lang", F.coalesce("lang", "_language.lang_pred")).drop("_language")

@@ -36,6 +36,17 @@ def test_language_of_odd_rows(spark, documents):
     assert identify_languages(documents.limit(0)).count() == 0
 
 
+def test_unknown_languages_are_dropped(spark):
+    # Texts are made up; the last ones are in a language without labels, and random letters.
+    rng = random.Random(5)
+    rows = [(i, prose(rng, lang), lang) for i, lang in enumerate(list(SYLLABLES) * 40)]
+    rows += [(1000 + i, prose(rng, lang, 6), None) for i, lang in enumerate(list(SYLLABLES) * 10)]
+    rows += [(2000 + i, " ".join("".join(rng.choices(["ka", "lo", "mi", "nen", "tta"], k=3)) for _ in range(60)), None) for i in range(10)]
+    rows += [(3000 + i, "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=300)), None) for i in range(10)]
+    kept = keep_identified(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert {row.doc_id for row in kept} == {row[0] for row in rows if row[0] < 2000}
+
+
 def base_spans(text):
     """The base patterns, written plainly."""
     spans = [(m.start(), 0, m.end(), "email") for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
