@@ -38,17 +38,36 @@ def page_name(url: Column) -> Column:
     return F.concat(F.lit("//"), host, path, F.lit("?"), F.array_join(F.array_sort(kept), "&"))
 
 
+def resolve(url: Column, target: Column) -> Column:
+    """The address that a link to `target` on the page `url` leads to."""
+    site = F.regexp_extract(url, r"^[^/?#]*://[^/?#]*", 0)
+    folder = F.regexp_extract(path_of(url), "^.*/", 0)
+    full = (F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+            .when(target.startswith("//"), F.concat(F.regexp_extract(url, "^[^/?#]*:", 0), target))
+            .when(target.startswith("/"), F.concat(site, target))
+            .when(target.startswith("?"), F.concat(site, path_of(url), target))
+            .when(target.startswith("#"), F.concat(F.regexp_extract(url, "^[^#]*", 0), target))
+            .otherwise(F.concat(site, F.when(folder == "", "/").otherwise(folder), target)))
+    # Steps to the same folder or the one above are taken out of the path.
+    parts = F.split(F.regexp_replace(path_of(full), r"(/\.\.?)$", "$1/"), "/")
+    steps = F.aggregate(F.slice(parts, 2, F.size(parts)), F.array().cast("array<string>"), lambda done, part: (
+        F.when(part == ".", done).when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+        .otherwise(F.concat(done, F.array(part)))))
+    short = F.concat(F.regexp_extract(full, "^[^/?#]*://[^/?#]*", 0), F.lit("/"), F.array_join(steps, "/"),
+                     F.regexp_extract(full, r"^[^?#]*(.*)$", 1))
+    return F.when(path_of(full).rlike(r"/\.\.?(?:/|$)"), short).otherwise(full)
+
+
 def link_edges(pages: DataFrame) -> DataFrame:
     """Redirects and canonical links that the pages' html declares, as url and
-    target. Relative targets that start with a slash are completed."""
+    target. Targets are resolved against the page's url; those that lead to no
+    host are left out."""
     refresh = F.regexp_extract("html", r"(?i)<meta[^>]*http-equiv=[\"']?refresh[^>]*>", 0)
     canonical = F.regexp_extract("html", r"(?i)<link[^>]*rel=[\"']?canonical[^>]*>", 0)
     targets = F.array(F.regexp_extract(refresh, r"(?i)url=[\"']?([^\"'>\s]+)", 1),
                       F.regexp_extract(canonical, r"(?i)href=[\"']?([^\"'>\s]+)", 1))
-    site = F.regexp_extract("url", r"^[^/]*://[^/?#]*", 0)
-    target = F.when(F.col("target").startswith("/"), F.concat(site, "target")).otherwise(F.col("target"))
     return (pages.where(F.col("url").isNotNull()).select("url", F.explode(targets).alias("target")).where("target != ''")
-            .select("url", target.alias("target")))
+            .select("url", resolve(F.col("url"), F.col("target")).alias("target")).where(host_of(F.col("target")) != ""))
 
 
 def rule_decisions(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -78,7 +97,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFram
     and common page names make aliases. A null url is allowed."""
     known = links.select(F.col("url").alias("a"), F.col("target").alias("b"))
     urls = pages.select("url").unionByName(known.select(F.col("b").alias("url"))).where("url is not null").distinct()
-    aliases = component_labels(known.unionByName(urls.select(F.col("url").alias("a"), page_name(F.col("url")).alias("b"))))
+    names = urls.where(host_of(F.col("url")) != "").select(F.col("url").alias("a"), page_name(F.col("url")).alias("b"))
+    aliases = component_labels(known.unionByName(names))
     decided = rule_decisions(urls, rules)
     groups = urls.join(aliases, F.col("url") == F.col("node")).select("url", "component")
     blocked = (groups.join(decided, "url").groupBy("component").agg(F.max(F.col("verdict") == "allow").alias("allowed"))

@@ -13,7 +13,7 @@ from logingest.llm.fingerprints import compare_with_next, similar_documents
 from logingest.llm.mixing import mix_sources, repeat_by_mix, route, source_targets
 from logingest.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from logingest.llm.packing import best_fit_decreasing, pack_documents
-from logingest.llm.url_filter import judge_urls
+from logingest.llm.url_filter import judge_urls, link_edges
 from logingest.llm.vector_search import nearest_vectors
 
 
@@ -140,6 +140,19 @@ def test_url_verdicts(spark):
         8: ("", "", None, "allow")}
 
 
+def test_relative_links(spark):
+    # Pages and links are made up for the test.
+    targets = {"index.html": "http://a.test/x/index.html", "../a": "http://a.test/a", "?page=2": "http://a.test/x/y?page=2",
+               "//b.test/c": "http://b.test/c", "/d/./e/..": "http://a.test/d/", "../../../f?g=../h": "http://a.test/f?g=../h",
+               "https://c.test/i": "https://c.test/i", "#top": "http://a.test/x/y?z=1#top", "mailto:a@b.test": None}
+    pages = spark.createDataFrame([("http://a.test/x/y?z=1", f'<link rel="canonical" href="{t}">') for t in targets], "url string, html string")
+    assert sorted(r.target for r in link_edges(pages).collect()) == sorted(t for t in targets.values() if t)
+    pages = spark.createDataFrame([(0, "http://bad.test/1", '<link rel="canonical" href="index.html">'), (1, "http://good.test", '<link rel="canonical" href="index.html">'),
+                                   (2, "no host", "")], "page_id long, url string, html string")
+    rules = spark.createDataFrame([("bad.test", "/", "block")], "host string, path string, verdict string")
+    assert {r.page_id: r.verdict for r in judge_urls(pages, rules, link_edges(pages)).collect()} == {0: "block", 1: "allow", 2: "allow"}
+
+
 def test_vectors_against_all_pairs(spark):
     rng = np.random.default_rng(7)
     vectors = {i: rng.standard_normal(24).astype(np.float32) for i in range(600)}
