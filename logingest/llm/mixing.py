@@ -5,7 +5,8 @@ flow then routes the capacity of these patterns to the sources' quotas: the
 first copy of a document is free and each further copy costs more, so the mix
 repeats as little as it can. The flow graph has a node for each pattern and
 source and never sees single documents. Within a pattern, documents are taken
-whole in an order fixed by a seed.
+whole: those that are large against the quota are chosen first, and small ones
+fill the rest in an order fixed by a seed.
 """
 
 from __future__ import annotations
@@ -20,6 +21,10 @@ from .storage import Workspace
 
 WORD = r"[^\x20\x09-\x0D]+"
 ROWS_PER_BUCKET = 100_000
+# A document is large if this many of its size exceed what its pattern has to fill.
+LARGE_PARTS = 64
+# So many large documents exceed what is to fill four times.
+MOST_LARGE = 4 * LARGE_PARTS
 
 
 def source_targets(sizes: dict[str | None, int], weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5,
@@ -94,6 +99,37 @@ def route(patterns: dict[int, tuple[int, list[str | None]]], quotas: dict[str |
     return {p: {s: edges[carried[p, s] + 1][2] for s in sources} for p, (_, sources) in patterns.items()}
 
 
+def choose_large(sizes: list[int], chances: list[float], rest: int, total: int, small: int) -> list[int]:
+    """The places of the large documents that a pattern takes.
+
+    Of `total` words, `rest` are to be taken and `small` are in small documents.
+    Each large document is taken about as likely as any other word, by its
+    chance between 0 and 1. If the small ones could not fill what this leaves,
+    the subset that comes nearest to doing so is taken."""
+    fair, taken, chosen = rest * (total - small) / total, 0, []
+    for i, (size, chance) in enumerate(zip(sizes, chances)):
+        if taken + chance * size < fair and taken + size <= rest:
+            chosen.append(i)
+            taken += size
+    if rest - taken <= small:
+        return chosen
+    # Sums that subsets reach, as bits, in units that keep the numbers short.
+    unit = max(1, rest >> 16)
+    steps, reached = [round(size / unit) for size in sizes], [1]
+    limit = (1 << (2 * rest // unit + 2)) - 1
+    for step in steps:
+        reached.append((reached[-1] | reached[-1] << step) & limit)
+    low, high = max(0, rest - small) / unit, rest / unit
+    sums = [i for i, bit in enumerate(reversed(bin(reached[-1])[2:])) if bit == "1"]
+    left = min(sums, key=lambda x: (max(low - x, x - high, 0), x))
+    chosen = []
+    for i in reversed(range(len(sizes))):
+        if not reached[i] >> left & 1:
+            chosen.append(i)
+            left -= steps[i]
+    return chosen[::-1]
+
+
 def mix_sources(docs: DataFrame, sources: Column, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5,
                 most_copies: int = 2, seed: int = 0) -> DataFrame:
     """Decide how often the mix takes each document.
@@ -121,27 +157,52 @@ def mix_sources(docs: DataFrame, sources: Column, weights: tuple[float, ...] = (
         for name in names:
             sizes[name] = sizes.get(name, 0) + size
     flows = route(patterns, source_targets(sizes, weights, share, most_copies), most_copies)
+    # All documents get the whole passes; some get one more to fill the rest.
+    rests = {}
+    for i, (size, _) in patterns.items():
+        quota = sum(flows[i].values())
+        rests[i] = (quota, *(divmod(quota, size) if size else (0, 0)))
     plan = docs.sparkSession.createDataFrame(
-        [(row.sources, i, sum(flows[i].values()), row["size"], -(-row.n // ROWS_PER_BUCKET)) for i, row in enumerate(totals)],
-        "sources array<string>, pattern int, quota long, total long, buckets int")
+        [(row.sources, i, *rests[i], -(-row.n // ROWS_PER_BUCKET)) for i, row in enumerate(totals)],
+        "sources array<string>, pattern int, quota long, passes long, rest long, buckets int")
 
     # A document's offset in its pattern's order: words in earlier buckets,
-    # then words before it in its own bucket of bounded size.
+    # then words before it in its own bucket of bounded size. `small_upto`
+    # counts only the words of small documents.
     bucket = F.floor((F.shiftrightunsigned("place", 32) / float(1 << 32)) * F.col("buckets")).cast("int")
     placed = (rows.alias("r").join(plan.alias("p"), F.col("r.sources").eqNullSafe(F.col("p.sources")))
-              .select("r.*", "pattern", "quota", "total", bucket.alias("bucket")))
-    earlier = placed.groupBy("pattern", "bucket").agg(F.sum("size").alias("words")).withColumn(
-        "before", F.sum("words").over(Window.partitionBy("pattern").orderBy("bucket")) - F.col("words")).drop("words")
-    within = Window.partitionBy("pattern", "bucket").orderBy("place", "doc_id", "size")
+              .select("r.*", "pattern", "quota", "passes", "rest", bucket.alias("bucket"))
+              .withColumn("large", F.col("size") * LARGE_PARTS > F.col("rest"))
+              .withColumn("small_size", F.when(F.col("large"), 0).otherwise(F.col("size"))))
+    in_order = Window.partitionBy("pattern").orderBy("bucket")
+    earlier = (placed.groupBy("pattern", "bucket").agg(F.sum("size").alias("words"), F.sum("small_size").alias("small_words"))
+               .select("pattern", "bucket", (F.sum("words").over(in_order) - F.col("words")).alias("before"),
+                       (F.sum("small_words").over(in_order) - F.col("small_words")).alias("small_before")))
+    within = Window.partitionBy("pattern", "bucket").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
     ordered = work.store(placed.join(earlier, ["pattern", "bucket"])
-                         .withColumn("upto", F.col("before") + F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0))))
-    # All documents get the whole passes; those that fit get one more.
-    passes = F.when(F.col("total") > 0, F.floor(F.col("quota") / F.col("total"))).otherwise(0)
-    rest = F.col("quota") - passes * F.col("total")
-    chosen = ordered.withColumns({"passes": passes, "rest": rest}).withColumn("more", F.col("upto") <= F.col("rest"))
-    # One further document, of the size nearest to what is still missing.
+                         .withColumns({"upto": F.col("before") + F.sum("size").over(within),
+                                       "small_upto": F.col("small_before") + F.sum("small_size").over(within)}))
+
+    small = {row.pattern: row.words for row in ordered.groupBy("pattern").agg(F.sum("small_size").alias("words")).collect()}
+    first = F.row_number().over(Window.partitionBy("pattern").orderBy("upto"))
+    chance = F.col("place").bitwiseAND(F.lit((1 << 32) - 1)) / float(1 << 32)
+    candidates: dict[int, list] = {}
+    for row in (ordered.where("large and rest > 0 and size > 0").select("pattern", "upto", "size", chance.alias("chance"))
+                .withColumn("n", first).where(F.col("n") <= MOST_LARGE).orderBy("pattern", "n").collect()):
+        candidates.setdefault(row.pattern, []).append(row)
+    large, fills = [], []
+    for i, (size, _) in patterns.items():
+        found, rest = candidates.get(i, []), rests[i][2]
+        taken = [found[k] for k in choose_large([r["size"] for r in found], [r.chance for r in found], rest, size, small[i])] if found else []
+        large += [(i, row.upto, True) for row in taken]
+        fills.append((i, rest - sum(row["size"] for row in taken)))
+    large = docs.sparkSession.createDataFrame(large, "pattern int, upto long, chosen boolean")
+    fills = docs.sparkSession.createDataFrame(fills, "pattern int, fill long")
+    chosen = (ordered.join(F.broadcast(fills), "pattern").join(F.broadcast(large), ["pattern", "upto"], "left")
+              .withColumn("more", F.when(F.col("large"), F.coalesce("chosen", F.lit(False))).otherwise(F.col("small_upto") <= F.col("fill"))))
+    # One further small document, of the size nearest to what is still missing.
     gaps = chosen.groupBy("pattern").agg((F.first("rest") - F.coalesce(F.sum(F.when(F.col("more"), F.col("size"))), F.lit(0))).alias("gap"))
-    nearest = (chosen.where(~F.col("more") & (F.col("size") > 0)).join(gaps, "pattern").where(F.col("size") < 2 * F.col("gap"))
+    nearest = (chosen.where(~F.col("more") & (F.col("small_size") > 0)).join(gaps, "pattern").where(F.col("size") < 2 * F.col("gap"))
                .groupBy("pattern").agg(F.min(F.struct(F.abs(F.col("size") - F.col("gap")).alias("miss"), "upto")).alias("last")))
     extra = F.col("more") | F.coalesce((F.col("upto") == F.col("last.upto")) & (F.col("size") > 0), F.lit(False))
     copies = F.when(F.col("size") == 0, F.col("quota") > 0).otherwise(extra).cast("int")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from logingest.llm.components import component_labels
 from logingest.llm.fingerprints import compare_with_next, similar_documents
-from logingest.llm.mixing import mix_sources, repeat_by_mix, route, source_targets
+from logingest.llm.mixing import choose_large, mix_sources, repeat_by_mix, route, source_targets
 from logingest.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from logingest.llm.packing import best_fit_decreasing, pack_documents
 from logingest.llm.url_filter import judge_urls, link_edges
@@ -101,6 +101,23 @@ def test_mixing(spark, documents):
     assert repeat_by_mix(documents.limit(0), F.array("source")).columns == documents.columns
 
 
+def test_mixing_around_a_large_document(spark):
+    rows = [(0, "w " * 3000)] + [(i, "w " * 10) for i in range(1, 601)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    takes = set()
+    for seed in range(6):
+        found = mix_sources(docs, F.array(F.lit("s")), share=0.5, seed=seed).collect()
+        assert abs(sum(r.taken for r in found) - 4500) <= 5
+        takes.add(next(r.copies for r in found if r.doc_id == 0))
+    assert takes == {0, 1}
+
+
+def test_choice_of_large_documents():
+    assert choose_large([60, 40, 30], [0.5] * 3, 70, 130, 0) == [1, 2]
+    assert choose_large([10] * 5, [0.5] * 5, 29, 50, 0) == [0, 1, 2]
+    assert choose_large([100], [0.9], 50, 150, 50) == []
+
+
 def test_best_fit_decreasing():
     assert best_fit_decreasing([3, 7, 5, 2, 3], 10) == [(0, 7), (0, 0), (1, 0), (1, 8), (1, 5)]
 
