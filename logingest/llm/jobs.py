@@ -1,4 +1,5 @@
-"""Corpus jobs over a folder of tables: documents, pages, embeddings, labels.
+"""Corpus jobs over a folder of tables: documents, pages, embeddings, labels,
+benchmark.
 
 Each job reads whole tables, applies one operator to them and returns a
 table that a later step can join by id.
@@ -12,11 +13,13 @@ from pyspark.sql import functions as F
 from ..session import read_table
 from . import personal_data
 from .fingerprints import compare_with_next
+from .jaccard_join import jaccard_components
 from .language_model import score_documents
 from .language_profiles import identify_languages
 from .mixing import mix_sources, source_targets
 from .near_duplicates import near_duplicate_classes
 from .packing import pack_documents
+from .resampling import resample
 from .storage import Workspace
 from .toxicity import classify_toxicity
 from .url_filter import judge_urls, link_edges
@@ -128,3 +131,17 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = read_table(spark, tables_dir, "labels").select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
     found = classify_toxicity(read_table(spark, tables_dir, "documents").select("doc_id", "text"), labels, ("low_quality", "toxic"))
     return found.drop("text")
+
+
+def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of linked documents of every document, by five-word shingles.
+
+    Columns: doc_id, n_shingles, component_id."""
+    return jaccard_components(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by their likeness to the benchmark.
+
+    Columns: doc_id, n_features, weight, score, rank (null if not drawn)."""
+    return resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
