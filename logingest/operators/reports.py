@@ -15,6 +15,7 @@ from ..functions.identifiers import handset_id_class, mac_format_class, phone_ke
 from ..functions.text import utf16_length
 from ..functions.time import local_date, local_hour_text, timestamp_local_date
 from ..spec import KEYWORD_COPY_LIMIT, RecordSpec
+from .topic_records import is_flat_object, is_one_object
 
 SECONDS_PER_DAY = 86400
 
@@ -257,10 +258,12 @@ def schema_drift_report(judged: DataFrame, specs: dict[str, RecordSpec]) -> Data
 def redelivered_messages(messages: DataFrame) -> DataFrame:
     """Ids seen in two or more messages of a topic, whatever else is wrong
     with those messages."""
-    raw = F.from_json(F.col("value").cast("string"), "map<string,variant>")
-    with_id = messages.select("topic", "partition", "offset", "value", "timestamp", raw["id"].alias("vid"))
-    with_id = with_id.where(F.col("vid").isNotNull() & (F.schema_of_variant("vid") == "STRING")).withColumn(
-        "id", F.variant_get("vid", "$", "string"))
+    value = F.col("value")
+    found = F.from_json(value.cast("string"), "id variant", {"allowSingleQuotes": "false"})["id"]
+    with_id = (messages.where(is_flat_object(value) | is_one_object(value))
+               .select("topic", "partition", "offset", "value", "timestamp", found.alias("found_id"))
+               .where(F.schema_of_variant("found_id") == "STRING")
+               .withColumn("id", F.variant_get("found_id", "$", "string")))
     return (with_id.groupBy("topic", "id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min(F.struct("partition", "offset")).alias("first"),

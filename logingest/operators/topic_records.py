@@ -28,38 +28,51 @@ MESSAGE_REJECT_REASONS = (
     "bad_json", "unknown_type", "unknown_field", "missing_field", "bad_value", "bad_event_time",
 )
 
-# Variant type names that count as JSON numbers or strings.
-_SCALAR_KINDS = ("STRING", "BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+# A flat JSON object whose values are strings or numbers, and nothing after it.
+# Repetitions are possessive, so long texts need no backtracking.
+_SPACE = r"[ \t\r\n]*+"
+_STRING = r'"[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[^"\\\x00-\x1f]*+)*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_MEMBER = f"{_STRING}{_SPACE}:{_SPACE}(?:{_STRING}|{_NUMBER}){_SPACE}"
+FLAT_OBJECT_PATTERN = rf"\A{_SPACE}\{{{_SPACE}(?:{_MEMBER}(?:,{_SPACE}{_MEMBER})*+)?\}}{_SPACE}\z"
+
+# The next number outside strings, after the end of the last match.
+_NEXT_NUMBER = r'\G([^"0-9-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9-]*+)*+)(-?[0-9][0-9.eE+-]*+)'
 
-# One JSON object and nothing after it: parsed as the only item of an array.
-_ENVELOPE_TYPE = "array<map<string,variant>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 TOPIC_COLUMNS = ("topic", "partition", "offset", "timestamp")
 
 
-def parse_envelope(value: Column) -> Column:
-    """The envelope as map<string, variant>; null unless the value is exactly
-    one JSON object in standard notation."""
-    items = F.from_json(F.concat(F.lit("["), value.cast("string"), F.lit("]")), _ENVELOPE_TYPE, _STRICT_JSON)
-    # The array around the items makes them a variable, so they are parsed once.
-    return F.transform(F.array(items), lambda found: F.when(F.size(found) == 1, F.get(found, 0)))[0]
+def is_flat_object(value: Column) -> Column:
+    """Whether a value is exactly one JSON object of strings and numbers."""
+    return F.coalesce(value.cast("string").rlike(FLAT_OBJECT_PATTERN), F.lit(False))
 
 
-def decode_envelope(value: Column) -> tuple[Column, Column]:
-    """(map of text values, well-formed flag) from a binary or string JSON
-    envelope. A JSON number counts as its text. The flag is false for a null
-    or non-object value, broken JSON, or a value that is neither a string
-    nor a number."""
-    return decode_raw(parse_envelope(value))
+def is_one_object(value: Column) -> Column:
+    """Whether a value is exactly one JSON object, nested or not. Text after
+    the object may close an array or an object around it early, but not both."""
+    text = value.cast("string")
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", _STRICT_JSON)
+    members = F.from_json(F.concat(F.lit('{"item":'), text, F.lit("}")), "map<string,map<string,string>>", _STRICT_JSON)
+    return F.coalesce((F.size(items) == 1) & F.get(items, 0).isNotNull() & (F.size(members) == 1), F.lit(False))
+
 
+def object_texts(value: Column) -> Column:
+    """The members of a JSON object as map<string,string>. Numbers are put in
+    quotes first, so that their text stays as it is written."""
+    text = value.cast("string")
+    quoted = F.when(text.rlike(r":\s*-?[0-9]"), F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')).otherwise(text)
+    return F.from_json(quoted, "map<string,string>", _STRICT_JSON)
 
-def decode_raw(raw: Column) -> tuple[Column, Column]:
-    """decode_envelope from an already parsed map<string, variant>."""
-    kinds = F.transform(F.map_values(raw), lambda v: F.schema_of_variant(v))
-    scalar = F.forall(kinds, lambda k: k.isin(*_SCALAR_KINDS) | k.startswith("DECIMAL"))
-    text = F.transform_values(raw, lambda k, v: F.variant_get(v, "$", "string"))
-    return text, raw.isNotNull() & F.coalesce(scalar, F.lit(False))
+
+def decode_envelope(value: Column) -> tuple[Column, Column]:
+    """(map of text values, well-formed flag) from a binary or string JSON
+    envelope. A JSON number counts as its text. The map is null unless the value
+    is exactly one JSON object; the flag is false as well if a member is neither
+    a string nor a number."""
+    flat = is_flat_object(value)
+    return F.when(flat | is_one_object(value), object_texts(value)), flat
 
 
 def _by_type(record_type: Column, specs: dict[str, RecordSpec], make) -> Column:
@@ -87,26 +100,24 @@ def judge_messages(messages: DataFrame, specs: dict[str, RecordSpec]) -> DataFra
     reject_reason, collect_time and collect_date to topic messages.
 
     The envelope is parsed once; each declared field's text is taken out of
-    it once, and every check reads those columns. claimed_type is the
+    it once, and every check reads those columns. Only a value that is no flat
+    object is parsed again, to tell a nested object from broken text. claimed_type is the
     envelope's `table` as given (any case); record_type is it when
     registered. collect_time and collect_date are null on reject.
     """
     base = [F.col(c) for c in messages.columns]
     names = [f.name for f in union_columns(specs)]
-    raw = _evaluate_once(messages, base, [
-        parse_envelope(F.col("value")).alias("_raw")])
+    value = F.col("value")
+    checked = _evaluate_once(messages, base, [is_flat_object(value).alias("_ok")])
+    raw = _evaluate_once(checked, [*base, "_ok"], [
+        F.when(F.col("_ok") | is_one_object(value), object_texts(value)).alias("_raw")])
     r = F.col("_raw")
-    kinds = F.transform(F.map_values(r), lambda v: F.schema_of_variant(v))
-    scalar = F.forall(kinds, lambda k: k.isin(*_SCALAR_KINDS) | k.startswith("DECIMAL"))
-    text = F.expr("named_struct(" + ", ".join(
-        f"{sql_string(n)}, variant_get({sql_item('_raw', n)}, '$', 'string')" for n in names) + ")")
-    decoded = _evaluate_once(raw, base, [
+    text = F.expr("named_struct(" + ", ".join(f"{sql_string(n)}, {sql_item('_raw', n)}" for n in names) + ")")
+    decoded = _evaluate_once(raw, [*base, "_ok"], [
         F.when(r.isNotNull(), text).alias("env"),
         F.map_keys(r).alias("keys"),
-        (r.isNotNull() & F.coalesce(scalar, F.lit(False))).alias("_ok"),
-        F.coalesce(F.schema_of_variant(r[EVENT_TIME_FIELD]).rlike("^(?:DECIMAL|DOUBLE|FLOAT)"), F.lit(False)).alias("_fraction"),
-        F.variant_get(r["table"], "$", "string").alias("_table"),
-        F.variant_get(r["id"], "$", "string").alias("_id"),
+        r["table"].alias("_table"),
+        r["id"].alias("_id"),
     ])
     e = F.col("env")
     claimed = F.col("_table")
@@ -126,8 +137,7 @@ def judge_messages(messages: DataFrame, specs: dict[str, RecordSpec]) -> DataFra
                 ok = ok & F.coalesce(e[f.name].rlike(INTEGER_PATTERN), F.lit(False))
         return ok
 
-    # A number with a fraction or an exponent is no event time, even a whole one.
-    event = F.when(~F.col("_fraction"), event_seconds(e[EVENT_TIME_FIELD]))
+    event = event_seconds(e[EVENT_TIME_FIELD])
     reason = (
         F.when(~F.col("_ok"), "bad_json")
         .when(~known, "unknown_type")

@@ -1,9 +1,11 @@
 """Judging topic envelopes."""
 
+import datetime as dt
 import json
 
 from logingest.operators.envelope import decode_to_map, encode_envelopes
 from logingest.operators.landing import landed
+from logingest.operators.reports import redelivered_messages
 from logingest.operators.topic_records import judge_messages
 from logingest.spec import PRESETS
 
@@ -57,6 +59,42 @@ def test_numbers_count_as_text(spark):
     assert float(got.env["longitude"]) == 113.5
 
 
+def test_numbers_keep_their_text(spark):
+    texts = ["1.50", "1e3", "1E400", "-0.10", "12345678901234567890123"]
+    raw = [json.dumps(envelope(phone="NUMBER", username='a: 1, "b": 2\\')).replace('"NUMBER"', text).encode() for text in texts]
+    got = judge(spark, raw)
+    assert [r.env["phone"] for r in got] == texts
+    assert {r.env["username"] for r in got} == {'a: 1, "b": 2\\'}
+    assert {r.reject_reason for r in got} == {None}
+
+
+def test_only_one_whole_object_is_accepted(spark):
+    good = json.dumps(envelope()).encode()
+    tails = [b"", b" \n", b"]", b"] junk", b"}", b"} junk", b"}]", b"]}", b",", b", {}", b" {}", b"x"]
+    assert [r.reject_reason for r in judge(spark, [good + tail for tail in tails])] == [None, None] + ["bad_json"] * 10
+
+
+def test_nested_objects_still_tell_their_type(spark):
+    nested = {**envelope(), "phone": {"a": [1, 2]}}
+    got = judge(spark, [nested, json.dumps(nested).encode() + b"} junk"])
+    assert [(r.reject_reason, r.claimed_type) for r in got] == [("bad_json", "qq"), ("bad_json", None)]
+
+
+def test_long_texts_with_escapes(spark):
+    text = "\u4e2d\"\\" * 50_000
+    got = judge(spark, [envelope(send_message=text)])[0]
+    assert got.reject_reason is None and got.env["send_message"] == text
+
+
+def test_redelivered_messages_decode_to_an_object(spark):
+    rows = [(i, value) for i, value in enumerate([
+        b'{"id": "a", "x": {"y": 1}}', b'{"id": "a"}', b'{"id": "b"} junk', b'{"id": "b"}', b"{'id': 'c'}", b'{"id": "c"}',
+        b'{"id": 4}', b'{"id": 4}', None])]
+    messages = spark.createDataFrame([("records", 0, i, v, dt.datetime(2024, 3, 1)) for i, v in rows],
+                                     "topic string, partition int, offset long, value binary, timestamp timestamp")
+    assert [(r.id, r.copies, r.first_offset) for r in redelivered_messages(messages).collect()] == [("a", 2, 0)]
+
+
 def test_publish_round_trip(spark):
     line = "\t".join(["1", "2", "113.5", "22.5", "m", "d", "n", "1557331199", "u", '"p"', "o", "s\\", "", "9"])
     df = spark.createDataFrame([("s/qq_1.txt", "qq_1.txt", line), ("s/x_1.txt", "x_1.txt", line)],
