@@ -126,7 +126,7 @@ def judge_messages(messages: DataFrame, specs: dict[str, RecordSpec]) -> DataFra
     extra = _by_type(claimed, specs, lambda s: F.expr(f"size(array_except(keys, {sql_string_array(s.names)})) > 0"))
 
     def any_missing(spec: RecordSpec) -> Column:
-        return F.expr(" OR ".join(f"{sql_item('env', n)} IS NULL" for n in spec.names))
+        return F.expr(" OR ".join(f"{sql_item('env', n)} IS NULL" for n in spec.required_names))
 
     def numbers_ok(spec: RecordSpec) -> Column:
         ok = F.lit(True)

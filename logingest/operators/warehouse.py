@@ -70,6 +70,15 @@ def create_tables_from_rows(spark: SparkSession, rows, root: str, database: str
     return create_record_tables(spark, specs_from_rows(rows), root, database)
 
 
+def add_columns(spark: SparkSession, table: str, spec: RecordSpec) -> None:
+    """Add the columns that a spec declares and its table lacks. Stored files
+    stay as they are; their rows read null in the new columns."""
+    present = spark.table(table).columns
+    missing = [f"{quote_ident(f.name)} {f.sql_type}" for f in spec.fields if f.name not in present]
+    if missing:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(missing)})")
+
+
 def typed_columns(spec: RecordSpec, values: str) -> list[Column]:
     """The spec's stored columns, in order, from the column named `values`
     (a map or struct of text values). Doubles and longs are parsed; a

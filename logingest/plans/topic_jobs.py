@@ -22,6 +22,7 @@ from ..operators.activity import silence_within_data
 from ..operators.location import colocated_groups, device_points, estimate_locations
 from ..operators.merge import merge_by_key
 from ..operators.search import check_search_kinds, documents, ensure_index_mappings, mapping_rows
+from ..operators.second_judgement import reject_table
 from ..operators.sketches import heavy_hitters
 from ..operators.topic_records import first_delivery
 from ..operators.volume_models import daily_counts, forecast_daily_volume, volume_anomalies
@@ -41,6 +42,7 @@ from ..operators.warehouse import (
 )
 from ..session import new_work_dir, read_table as read_parquet_table, work_root
 from ..spec import PARTITION_COLUMNS, RecordSpec
+from .maintenance_jobs import add_record_fields
 from .topic_sources import (
     DEFAULT_TOPICS,
     judged_messages,
@@ -206,6 +208,24 @@ def reload_dates_idempotent(spark: SparkSession, tables_dir: str, work_dir: str
     return out
 
 
+def evolve_record_tables(spark: SparkSession, tables_dir: str, fields=("collect_date",), work_dir: str | None = None,
+                         database: str | None = None) -> DataFrame:
+    """After the main load, add optional text fields to the record tables and
+    load the messages that were rejected for carrying them.
+
+    Returns one row per stored message: its position, record_type, id, the text
+    of each added field (null if absent), and whether it was loaded afterwards."""
+    work_dir, database = (work_dir or new_work_dir(spark, "evolve")).rstrip("/"), _database(database)
+    outcome, tables = load_topic(spark, tables_dir, work_dir, database=database)
+    rejects = reject_table(spark, database, "rejected_messages", f"{work_dir}/rejects")
+    again = add_record_fields(spark, tables, record_specs(spark, tables_dir), rejects, f"{work_dir}/reload", fields)
+    stored = ["topic", "partition", "offset", "record_type", "id"]
+    first = outcome.where("reject_reason IS NULL").select(*stored, *[F.lit(None).cast("string").alias(f) for f in fields],
+                                                          F.lit(False).alias("reloaded"))
+    return first.unionByName(again.where("reject_reason IS NULL").select(
+        *stored, *[F.col("env")[f].alias(f) for f in fields], F.lit(True).alias("reloaded")))
+
+
 # ---------------------------------------------------------------- reports
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

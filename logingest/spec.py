@@ -50,6 +50,8 @@ class FieldSpec:
     type_name: str
     input_position: int | None
     search_kind: str
+    # An optional field may be absent from a message, and is then null.
+    optional: bool = False
 
     @property
     def spark_type(self) -> T.DataType:
@@ -71,6 +73,10 @@ class RecordSpec:
     def names(self) -> list[str]:
         return [f.name for f in self.fields]
 
+    @property
+    def required_names(self) -> list[str]:
+        return [f.name for f in self.fields if not f.optional]
+
     @property
     def input_fields(self) -> list[FieldSpec]:
         """Fields read from a drop line, in line order."""
@@ -143,6 +149,14 @@ def specs_from_table(record_fields: DataFrame) -> dict[str, RecordSpec]:
     return specs_from_rows(rows)
 
 
+def with_optional_fields(specs: dict[str, RecordSpec], names) -> dict[str, RecordSpec]:
+    """Specs that also declare the named text fields, last and optional, in
+    every type that lacks them."""
+    return {t: RecordSpec(t, spec.fields + tuple(FieldSpec(n, "string", None, "text", optional=True)
+                                                 for n in names if n not in spec.names))
+            for t, spec in specs.items()}
+
+
 def _preset(record_type: str, middle: list[tuple[str, str, str]]) -> RecordSpec:
     # Stored order: rksj, the 8 common input fields, 6 type-specific input
     # fields, then id, table, filename, absolute_filename.
