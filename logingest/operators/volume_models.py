@@ -16,9 +16,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.time import timestamp_local_date
+
 
 def daily_counts(records: DataFrame) -> DataFrame:
-    return records.groupBy("device_mac", F.col("collect_date").alias("day")).agg(
+    """Records per device and collection day. A record dated after its arrival
+    on the topic comes from a wrong device clock and does not count: one such
+    date would move the end of the data for all devices."""
+    arrived = timestamp_local_date(F.col("timestamp"))
+    return records.where(F.col("collect_date") <= arrived).groupBy("device_mac", F.col("collect_date").alias("day")).agg(
         F.count(F.lit(1)).alias("records"))
 
 

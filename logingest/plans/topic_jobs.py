@@ -22,9 +22,10 @@ from ..operators.activity import silence_within_data
 from ..operators.location import colocated_groups, device_points, estimate_locations
 from ..operators.merge import merge_by_key
 from ..operators.search import check_search_kinds, documents, ensure_index_mappings, mapping_rows
+from ..operators.reconcile import compare_envelopes, first_envelopes
 from ..operators.second_judgement import reject_table
 from ..operators.sketches import heavy_hitters
-from ..operators.topic_records import first_delivery
+from ..operators.topic_records import first_delivery, judge_messages
 from ..operators.volume_models import daily_counts, forecast_daily_volume, volume_anomalies
 from ..operators.warehouse import (
     add_partitions,
@@ -375,6 +376,17 @@ def redelivered_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.redelivered_messages(topic_messages(spark, tables_dir))
 
 
+def reconcile_replay(spark: SparkSession, tables_dir: str, from_date: str = "2024-03-10", to_date: str = "2024-03-14") -> DataFrame:
+    """Compare the records of a replay with those first published and ingested
+    on the same dates: which are missing, extra or changed, and in which fields.
+    Texts are compared exactly, numbers as they were written."""
+    specs = record_specs(spark, tables_dir)
+    dates = dt.date.fromisoformat(from_date), dt.date.fromisoformat(to_date)
+    replayed = judge_messages(read_parquet_table(spark, tables_dir, "replay_topic"), specs)
+    return compare_envelopes(first_envelopes(judged_messages(spark, tables_dir, None, specs), *dates),
+                             first_envelopes(replayed, *dates), specs)
+
+
 def dedupe_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One accepted record per id (the first delivery by partition, offset), with its copy count."""
     recs = topic_records(spark, tables_dir).select("id", "record_type", "partition", "offset", "collect_date")
