@@ -24,7 +24,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .arrow import bounded, slices
@@ -54,6 +54,13 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, percent: int = 80,
     smallest doc_id reachable over links; null only if no id is there), kept
     (whether the two ids are equal). Repeated rows are repeated in the result.
     """
+    return _classes(docs, width, percent, ranks, block_shingles).drop("text_hash", "class")
+
+
+def _classes(docs: DataFrame, width: int, percent: int, ranks: Callable[[np.ndarray], np.ndarray] = partial(signature, slots=SLOTS),
+             block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+    """`near_duplicate_classes` with the hash of each text and its class, which
+    is null for texts without words."""
     work = Workspace(docs.sparkSession, "near-duplicates")
     texts = bounded(docs).select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     signed = work.store(texts.mapInArrow(
@@ -72,30 +79,39 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, percent: int = 80,
 
     classes = (signed.join(sets.select("high", "low", "set_id"), ["high", "low"], "left")
                .join(links.withColumnRenamed("node", "set_id"), "set_id", "left")
-               .select("doc_id", "n_shingles", F.coalesce("component", "set_id").alias("class")))
+               .select("doc_id", "text_hash", "n_shingles", F.coalesce("component", "set_id").alias("class")))
     smallest = classes.where(F.col("class").isNotNull()).groupBy("class").agg(F.min("doc_id").alias("first_id"))
     component_id = F.when(F.col("class").isNull(), F.col("doc_id")).otherwise(F.col("first_id"))
     result = Workspace(docs.sparkSession, "near-duplicate-classes").store(
         classes.join(smallest, "class", "left")
-        .select("doc_id", "n_shingles", component_id.alias("component_id"))
+        .select("doc_id", "text_hash", "class", "n_shingles", component_id.alias("component_id"))
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
     work.clear()
     return result
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Keep one row of each class of `near_duplicate_classes`, all columns.
-
-    The document with the smallest id stays. Of rows that repeat an id, one
-    stays; of documents without an id, those with distinct texts stay."""
-    kept = near_duplicate_classes(docs, width, percent).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    rows = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-    repeated = (docs.groupBy(F.col("doc_id").alias("repeated_id")).count().where("count > 1").select("repeated_id"))
-    is_repeated = F.col("doc_id").eqNullSafe(F.col("repeated_id"))
-    again = rows.join(repeated, is_repeated, "left_semi").withColumn(
-        "_text_key", F.when(F.col("doc_id").isNull(), F.sha2("text", 256)))
+    """Keep one row of each class of near duplicates, all columns.
+
+    The document with the smallest id stays, and of several texts under that id
+    the one with the smallest hash. Texts without words have no near duplicates.
+    Of rows that repeat both id and text, one stays; different texts that share
+    an id only by mistake are different documents and stay."""
+    classes = _classes(docs, width, percent)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first")
+    kept = (classes.where("class IS NOT NULL").groupBy("class").agg(first).select("first.doc_id", "first.text_hash")
+            .unionByName(classes.where("class IS NULL").select("doc_id", "text_hash").distinct())
+            .toDF("_kept_id", "_kept_text"))
+    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
+
+    def same(doc_id: str, text: str) -> Column:
+        return F.col("doc_id").eqNullSafe(F.col(doc_id)) & (F.col("_text_key") == F.col(text))
+
+    rows = keyed.join(kept, same("_kept_id", "_kept_text"), "left_semi")
+    repeated = keyed.groupBy("doc_id", "_text_key").count().where("count > 1").select("doc_id", "_text_key").toDF("_again_id", "_again_text")
+    is_repeated = same("_again_id", "_again_text")
     return (rows.join(repeated, is_repeated, "left_anti")
-            .unionByName(again.dropDuplicates(["doc_id", "_text_key"]).drop("_text_key")))
+            .unionByName(rows.join(repeated, is_repeated, "left_semi").dropDuplicates(["doc_id", "_text_key"])).drop("_text_key"))
 
 
 def _sign(batches: Iterator[pa.RecordBatch], width: int, ranks: Callable[[np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
