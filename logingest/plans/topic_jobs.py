@@ -95,13 +95,14 @@ def write_rejects(judged: DataFrame, reject_dir: str) -> None:
 
 
 def load_topic(spark: SparkSession, tables_dir: str, work_dir: str | None = None, topics=DEFAULT_TOPICS,
-               database: str | None = None) -> tuple[DataFrame, dict[str, str]]:
-    """The main load. Messages are decoded and judged once, and written to the
-    work folder; the typed tables, the rejects and the outcome are all made
-    from that. Returns (per-message outcome, tables by type)."""
+               database: str | None = None, judged_dir: str | None = None) -> tuple[DataFrame, dict[str, str]]:
+    """The main load. Messages are decoded and judged once, and written to
+    `judged_dir` (by default in the work folder); the typed tables, the rejects
+    and the outcome are all made from that. Returns (per-message outcome, tables
+    by type); once the outcome is no longer read, the judged messages can go."""
     work_dir = (work_dir or new_work_dir(spark, "load")).rstrip("/")
     specs = record_specs(spark, tables_dir)
-    judged = store_once(judged_messages(spark, tables_dir, topics, specs), f"{work_dir}/judged-{uuid.uuid4().hex[:12]}")
+    judged = store_once(judged_messages(spark, tables_dir, topics, specs), judged_dir or f"{work_dir}/judged-{uuid.uuid4().hex[:12]}")
     tables = write_typed_tables(spark, judged, specs, f"{work_dir}/tables", _database(database))
     write_rejects(judged, f"{work_dir}/rejects")
     return judged.select(*OUTCOME_COLUMNS), tables

@@ -35,6 +35,12 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job has made in the same run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def local_path(path: str) -> str:
     """Strip a `file:` scheme so Python can use the path directly."""
     if path.startswith("file://"):
