@@ -78,9 +78,13 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     columns = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
                "near_edited double, near_next double")
     order = [F.col("doc_id").desc_nulls_last(), F.col("text")]
-    rows = bounded(docs).select("doc_id", F.coalesce("text", F.lit("")).alias("text")).repartitionByRange(*order).sortWithinPartitions(*order)
+    # Ranges are found from sampled sort keys on the driver, so those hold only
+    # the start of a text. It orders texts as the whole text does.
+    rows = (bounded(docs).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+            .repartitionByRange(order[0], F.substring("text", 1, 64)).sortWithinPartitions(*order))
     found = Workspace(docs.sparkSession, "fingerprints").store(
-        rows.withColumn("range", F.spark_partition_id()).mapInArrow(_compare_range, f"{columns}, text string, range int, place string"))
+        rows.withColumn("range", F.spark_partition_id()).mapInArrow(_compare_range, f"{columns}, text string, range int, place string"),
+        compression="zstd")
     # The last document of each range goes on with the first of the next range.
     edges = found.where("place is not null")
     by_range = edges.groupBy("range").agg(

@@ -18,12 +18,12 @@ class Workspace:
         self.root = new_work_dir(spark, name)
         self._count = 0
 
-    def store(self, df: DataFrame) -> DataFrame:
+    def store(self, df: DataFrame, compression: str = "snappy") -> DataFrame:
         """Write a result once and return it as read back."""
         self._count += 1
         path = f"{self.root}/{self._count}"
         schema = df.schema
-        df.write.parquet(path)
+        df.write.parquet(path, compression=compression)
         return self.spark.read.schema(schema).parquet(path)
 
     def clear(self) -> None:
