@@ -53,9 +53,9 @@ def is_one_object(value: Column) -> Column:
     """Whether a value is exactly one JSON object, nested or not. Text after
     the object may close an array or an object around it early, but not both."""
     text = value.cast("string")
-    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", _STRICT_JSON)
-    members = F.from_json(F.concat(F.lit('{"item":'), text, F.lit("}")), "map<string,map<string,string>>", _STRICT_JSON)
-    return F.coalesce((F.size(items) == 1) & F.get(items, 0).isNotNull() & (F.size(members) == 1), F.lit(False))
+    items = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    members = F.size(F.json_object_keys(F.concat(F.lit('{"item":'), text, F.lit("}"))))
+    return F.coalesce(text.rlike(r"\A\s*\{") & (items == 1) & (members == 1), F.lit(False))
 
 
 def object_texts(value: Column) -> Column:
