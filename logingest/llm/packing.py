@@ -12,9 +12,11 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import cache
+from operator import add
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -22,7 +24,8 @@ from .arrow import bounded, slices
 
 END_TOKEN = 1
 GROUP_TOKENS = 2_000_000
-_RECENT_WORDS = 150_000
+_RECENT_WORDS = 500_000
+_TEXTS_AT_ONCE = 200
 _SEPARATOR = "<|startoftext|>"
 _CLOSING = ".,;:!?*#%$&)\""
 
@@ -78,48 +81,81 @@ def best_fit_decreasing(lengths: list[int], length: int) -> list[tuple[int, int]
     return places
 
 
+class RecentIds:
+    """Ids by word, in two generations: when the newer one is full, it replaces
+    the older one. Words in use move to the newer one and so are kept."""
+
+    def __init__(self, most: int = _RECENT_WORDS):
+        self.most = most
+        self.newer: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def missing(self, words: set[str]) -> set[str]:
+        """Which words have to be encoded; all others are in `newer` then."""
+        if len(self.newer) > self.most:
+            self.newer, self.older = {}, self.newer
+        unknown = words.difference(self.newer)
+        known = {word: self.older[word] for word in unknown if word in self.older}
+        self.newer.update(known)
+        return unknown.difference(known)
+
+
 class WordTokenizer:
     """Encodes texts word by word and remembers the words used lately.
 
     For tokenizers that drop white space and case and keep letters apart from
     punctuation, a text's ids are those of its parts between spaces and line
-    breaks, one after the other, and of closing punctuation after each."""
+    breaks, one after the other, and of closing punctuation after each. Words
+    that may hold a special token are encoded whole and as written."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.separator = self.tokenizer.token_to_id(_SEPARATOR)
-        self.words: dict[str, bytes] = {}
-        self.stems: dict[str, bytes] = {}
+        self.words = RecentIds()
+        self.stems = RecentIds()
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
     def _learn(self, stems: set[str]) -> None:
         """Encode new stems together, with a special token between them."""
-        plain = [stem for stem in stems if "<|" not in stem]
-        ids = np.array(self.tokenizer.encode(_SEPARATOR.join(["", *plain, ""]), add_special_tokens=False).ids, "<u4")
-        bounds = np.flatnonzero(ids == self.separator) * 4
-        data = ids.tobytes()
-        self.stems.update((stem, data[a + 4:b]) for stem, a, b in zip(plain, bounds.tolist(), bounds[1:].tolist()))
-        for stem in stems.difference(plain):
-            self.stems[stem] = np.array(self.tokenizer.encode(stem, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit numbers."""
-        words = text.replace("\n", " ").split(" ")
-        for recent in (self.words, self.stems):
-            if len(recent) > _RECENT_WORDS:
-                recent.clear()
-        parts = {}
-        for word in set(words).difference(self.words):
-            plain = word.lower() if word.isascii() else word
+        new = self.stems.missing(stems)
+        plain = [stem for stem in new if "<|" not in stem]
+        if plain:
+            ids = self._ids(_SEPARATOR.join(["", *plain, ""]))
+            bounds = (np.flatnonzero(ids == self.separator) * 4).tolist()
+            data = ids.tobytes()
+            self.stems.newer.update((stem, data[a + 4:b]) for stem, a, b in zip(plain, bounds, bounds[1:]))
+        for stem in new.difference(plain):
+            self.stems.newer[stem] = self._ids(stem).tobytes()
+
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        new = list(self.words.missing(set(words)))
+        stems, closings = [], []
+        for word in new:
+            plain = word.lower() if word.isascii() and "<|" not in word else word
             stem = plain.rstrip(_CLOSING)
-            if not stem[-1:].isalnum():
+            # A letter can end in a mark once it is lower-cased; marks join punctuation.
+            if not stem[-1:].lower()[-1:].isalnum():
                 stem = plain
-            parts[word] = stem, plain[len(stem):]
-        self._learn({part for pair in parts.values() for part in pair}.difference(self.stems))
-        for word, (stem, closing) in parts.items():
-            self.words[word] = self.stems[stem] + self.stems[closing]
-        return b"".join(map(self.words.__getitem__, words))
+            stems.append(stem)
+            closings.append(plain[len(stem):])
+        self._learn({*stems, *closings})
+        ids = self.stems.newer.__getitem__
+        self.words.newer.update(zip(new, map(add, map(ids, stems), map(ids, closings))))
+        return list(map(self.words.newer.__getitem__, words))
+
+    def encode(self, texts: pa.StringArray) -> list[np.ndarray]:
+        """The ids of each text; a null text has none. Arrow splits the texts and
+        puts the ids together, so Python sees each distinct word once."""
+        split = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        words = split.values.dictionary_encode()
+        ids = pa.array(self._word_ids(words.dictionary.to_pylist()), pa.large_binary()).take(words.indices)
+        _, starts, data = ids.buffers()
+        bounds = np.frombuffer(starts, np.int64)[split.offsets.to_numpy()] // 4
+        return np.split(np.frombuffer(data, "<u4", bounds[-1]), bounds[1:-1])
 
 
 @cache
@@ -143,13 +179,13 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, length: i
     which need no padding."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-        end = END_TOKEN.to_bytes(4, "little")
+        end = np.array([END_TOKEN], "<u4")
         first = TaskContext.get().partitionId() << 40
         group: list[tuple[int | None, np.ndarray]] = []
         tokens = 0
-        for batch in slices(batches):
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = np.frombuffer(tokenizer.encode(text or "") + end, "<u4")
+        for batch in slices(batches, _TEXTS_AT_ONCE):
+            for doc_id, found in zip(batch.column("doc_id").to_pylist(), tokenizer.encode(batch.column("text"))):
+                ids = np.concatenate((found, end))
                 group.append((doc_id, ids))
                 tokens += len(ids)
                 if tokens >= group_tokens:

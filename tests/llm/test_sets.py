@@ -126,7 +126,8 @@ def test_packing_round_trip(spark, documents):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    texts = ["It's 12.5% (THE end)... \"Yes!\" x'. a\tb", "İΣ é́x <|endoftext|>!", "word, " * 5000, None, ""]
+    texts = ["It's 12.5% (THE end)... \"Yes!\" x'. a\tb", "İΣ é́x <|endoftext|>!", "word, " * 5000, None, "",
+             "a<|ENDOFTEXT|> <|STARTOFTEXT|>", "DENİZİ. İ!\"", "i\u0307."]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
     pieces = pack_documents(docs).toPandas()
     for doc_id, text in enumerate(texts):
