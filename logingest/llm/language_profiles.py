@@ -47,11 +47,12 @@ def _top(codes: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
 
 def _labelled_sample(labelled: DataFrame, docs_per_language: int) -> DataFrame:
     """lang and text of about `docs_per_language` documents of each language,
-    chosen by a hash of doc_id; all of them if there are fewer."""
+    chosen by a hash of doc_id; all of them if there are fewer. Texts stay where
+    they are: only the shares, one row for each language, are sent around."""
     rows = bounded(labelled).where(F.col("lang").isNotNull()).select("doc_id", "text", "lang")
     share = rows.groupBy("lang").agg((F.lit(float(docs_per_language)) / F.count(F.lit(1))).alias("share"))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / float(1 << 20)
-    return rows.join(share, "lang").where(place < F.col("share")).select("lang", "text")
+    return rows.join(F.broadcast(share), "lang").where(place < F.col("share")).select("lang", "text")
 
 
 def learn_profiles(labelled: DataFrame, docs_per_language: int = 5000, size: int = PROFILE_SIZE) -> dict[str, list[int]]:
