@@ -73,7 +73,7 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     sizes = {row.source: row.source_size for row in by_source.collect()}
     targets = spark.createDataFrame([(name, sizes[name], target) for name, target in source_targets(sizes).items()],
                                     "source string, source_size long, target double")
-    return (mixed.join(targets, F.col("sources")[0].eqNullSafe(F.col("source")))
+    return (mixed.join(F.broadcast(targets), F.col("sources")[0].eqNullSafe(F.col("source")))
             .select("doc_id", "size", "source_size", "target", "taken"))
 
 

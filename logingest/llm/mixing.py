@@ -170,7 +170,7 @@ def mix_sources(docs: DataFrame, sources: Column, weights: tuple[float, ...] = (
     # then words before it in its own bucket of bounded size. `small_upto`
     # counts only the words of small documents.
     bucket = F.floor((F.shiftrightunsigned("place", 32) / float(1 << 32)) * F.col("buckets")).cast("int")
-    placed = (rows.alias("r").join(plan.alias("p"), F.col("r.sources").eqNullSafe(F.col("p.sources")))
+    placed = (rows.alias("r").join(F.broadcast(plan.alias("p")), F.col("r.sources").eqNullSafe(F.col("p.sources")))
               .select("r.*", "pattern", "quota", "passes", "rest", bucket.alias("bucket"))
               .withColumn("large", F.col("size") * LARGE_PARTS > F.col("rest"))
               .withColumn("small_size", F.when(F.col("large"), 0).otherwise(F.col("size"))))
@@ -202,13 +202,13 @@ def mix_sources(docs: DataFrame, sources: Column, weights: tuple[float, ...] = (
               .withColumn("more", F.when(F.col("large"), F.coalesce("chosen", F.lit(False))).otherwise(F.col("small_upto") <= F.col("fill"))))
     # One further small document, of the size nearest to what is still missing.
     gaps = chosen.groupBy("pattern").agg((F.first("rest") - F.coalesce(F.sum(F.when(F.col("more"), F.col("size"))), F.lit(0))).alias("gap"))
-    nearest = (chosen.where(~F.col("more") & (F.col("small_size") > 0)).join(gaps, "pattern").where(F.col("size") < 2 * F.col("gap"))
+    nearest = (chosen.where(~F.col("more") & (F.col("small_size") > 0)).join(F.broadcast(gaps), "pattern").where(F.col("size") < 2 * F.col("gap"))
                .groupBy("pattern").agg(F.min(F.struct(F.abs(F.col("size") - F.col("gap")).alias("miss"), "upto")).alias("last")))
     extra = F.col("more") | F.coalesce((F.col("upto") == F.col("last.upto")) & (F.col("size") > 0), F.lit(False))
     copies = F.when(F.col("size") == 0, F.col("quota") > 0).otherwise(extra).cast("int")
     copies += F.when(F.col("size") > 0, F.col("passes")).otherwise(0).cast("int")
     result = Workspace(docs.sparkSession, "mixed").store(
-        chosen.join(nearest, "pattern", "left").withColumn("copies", copies).select("doc_id", "text_hash", "sources", "size", "copies", (F.col("copies") * F.col("size")).alias("taken")))
+        chosen.join(F.broadcast(nearest), "pattern", "left").withColumn("copies", copies).select("doc_id", "text_hash", "sources", "size", "copies", (F.col("copies") * F.col("size")).alias("taken")))
     work.clear()
     return result
 
