@@ -41,6 +41,8 @@ ANNOUNCING_WORDS = {
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 _SPAN = "struct<start:bigint,end:bigint,value:string,before:string,after:string>"
 _CONTEXT = 40
+_BLOCK = 256
+_CHUNK = 4096
 
 
 def _digits(value: Column) -> Column:
@@ -67,6 +69,28 @@ def _is_valid(kind: str, value: Column) -> Column:
     return F.lit(kind == "email")
 
 
+def _let(value: Column, use) -> Column:
+    """Use a value several times but compute it once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _in_order(items: Column, kind: str, step, finish) -> Column:
+    """Walk through an array with a state of the position reached (`at`) and the
+    results so far (`new`, an array of `kind`). As adding to an array copies it,
+    results are gathered in blocks, so long arrays take linear time."""
+    def walk(items: Column) -> Column:
+        def block(state: Column, first: Column) -> Column:
+            start = F.struct(state["at"].alias("at"), F.array().cast(f"array<{kind}>").alias("new"))
+            return F.aggregate(F.slice(items, first, F.lit(_BLOCK)), start, step, lambda end: F.struct(
+                end["at"].alias("at"), F.concat(state["new"], F.array(end["new"])).alias("new")))
+
+        start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<array<{kind}>>").alias("new"))
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(_BLOCK))
+        return F.aggregate(firsts, start, block, lambda end: finish(end["at"], F.flatten(end["new"])))
+
+    return _let(items, walk)
+
+
 def _matches(text: Column, pieces: Column, pattern: str) -> Column:
     """All matches with their positions in code points (end exclusive) and the
     text around them; `pieces` is the text between them."""
@@ -74,15 +98,14 @@ def _matches(text: Column, pieces: Column, pattern: str) -> Column:
 
     def step(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["pieces"])
-        return F.struct((start + F.length(pair["values"])).alias("at"), F.concat(state["starts"], F.array(start)).alias("starts"))
+        return F.struct((start + F.length(pair["values"])).alias("at"), F.concat(state["new"], F.array(start)).alias("new"))
 
     def span(x: Column) -> Column:
         return F.struct(x["starts"].alias("start"), (x["starts"] + F.length(x["values"])).alias("end"), x["values"].alias("value"),
                         F.substring(x["pieces"], -_CONTEXT, _CONTEXT).alias("before"), F.substring(x["next"], 1, 1).alias("after"))
 
     before = F.slice(pieces, 1, F.size(pieces) - 1)
-    zero = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<bigint>").alias("starts"))
-    starts = F.aggregate(F.arrays_zip(before.alias("pieces"), values.alias("values")), zero, step, lambda state: state["starts"])
+    starts = _in_order(F.arrays_zip(before.alias("pieces"), values.alias("values")), "bigint", step, lambda at, starts: starts)
     spans = F.transform(F.arrays_zip(starts.alias("starts"), values.alias("values"), before.alias("pieces"),
                                      F.slice(pieces, 2, F.size(pieces)).alias("next")), span)
     return F.when(F.size(pieces) > 1, spans).otherwise(F.array().cast(f"array<{_SPAN}>"))
@@ -93,7 +116,7 @@ def _describe(kind: str, order: int, span: Column) -> Column:
     value, before, after = span["value"], F.lower(span["before"]), span["after"]
     valid = _is_valid(kind, value)
     mixed = value.rlike("[0-9]") & value.rlike("[A-Za-z]")
-    shape = mixed & value.rlike("^(?:[0-9a-f]{24,}|[0-9A-F]{24,}|.*[0-9].*[A-Za-z].*[0-9].*)$") if kind == "secret" else valid
+    shape = mixed & value.rlike("^(?:[0-9a-f]{24,}+$|[0-9A-F]{24,}+$|[^0-9]*+[0-9][^A-Za-z]*+[A-Za-z][^0-9]*+[0-9])") if kind == "secret" else valid
     words = before.rlike(r"(?<![a-z])(?:" + "|".join(ANNOUNCING_WORDS[kind]) + r")s?(?![a-z])")
     assigned = before.rlike(r"[:=][\x20]*[\"'(<]?$")
     votes = [shape, words, assigned]
@@ -122,10 +145,6 @@ def learn_classifier(found: DataFrame, em_rounds: int = 25, steps: int = 150, ra
                 .agg(F.sort_array(F.collect_list(F.struct("votes", "features", F.col("n").cast("double").alias("n")))).alias("patterns")))
     labelers = range(3)
 
-    def let(value: Column, use) -> Column:
-        """Use a value several times but compute it once."""
-        return F.transform(F.array(value), use)[0]
-
     def add_up(items: Column | str, width: int, values) -> Column:
         zeros = F.array(*[F.lit(0.0)] * width)
         return F.aggregate(items, zeros, lambda sums, x: F.zip_with(sums, values(x), lambda a, b: a + b))
@@ -138,22 +157,22 @@ def learn_classifier(found: DataFrame, em_rounds: int = 25, steps: int = 150, ra
                 F.when(votes[i] > 0, state[first + i]).otherwise(1 - state[first + i]) for i in labelers])
 
         true = state[0] * likelihood(1)
-        return let(true, lambda true: true / (true + (1 - state[0]) * likelihood(4)))
+        return _let(true, lambda true: true / (true + (1 - state[0]) * likelihood(4)))
 
     def em_round(state: Column, _: Column) -> Column:
-        sums = add_up("patterns", 8, lambda x: let(x["n"] * posterior(state, x["votes"]), lambda true: F.array(
+        sums = add_up("patterns", 8, lambda x: _let(x["n"] * posterior(state, x["votes"]), lambda true: F.array(
             x["n"], true, *[true * x["votes"][i] for i in labelers], *[(x["n"] - true) * x["votes"][i] for i in labelers])))
         # One imagined vote each way keeps all rates inside 0 and 1.
-        return let(sums, lambda s: F.array(
+        return _let(sums, lambda s: F.array(
             (s[1] + 1) / (s[0] + 2), *[(s[2 + i] + 1) / (s[1] + 2) for i in labelers],
             *[(s[5 + i] + 1) / (s[0] - s[1] + 2) for i in labelers]))
 
     start = F.array(*[F.lit(x) for x in (0.5, 0.7, 0.7, 0.7, 0.2, 0.2, 0.2)])
     reliability = F.aggregate(F.sequence(F.lit(1), F.lit(em_rounds)), start, em_round)
-    labels = let(reliability, lambda state: F.transform("patterns", lambda x: posterior(state, x["votes"])))
+    labels = _let(reliability, lambda state: F.transform("patterns", lambda x: posterior(state, x["votes"])))
 
     def gradient_step(weights: Column, _: Column) -> Column:
-        slope = add_up(F.arrays_zip("patterns", "labels"), 5, lambda x: let(
+        slope = add_up(F.arrays_zip("patterns", "labels"), 5, lambda x: _let(
             x["patterns"]["n"] * (x["labels"] - probability(weights, x["patterns"]["features"])),
             lambda error: F.transform(x["patterns"]["features"], lambda f: f * error)))
         return F.zip_with(weights, slope, lambda w, g: w + rate * g / F.col("n"))
@@ -197,14 +216,21 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     found = with_candidates(docs)
     marked = with_spans(found, learn_classifier(found))
 
-    def step(state: Column, span: Column) -> Column:
-        gap = F.substring(F.col("text"), (state["at"] + 1).cast("int"), (span["start"] - state["at"]).cast("int"))
-        new = F.array(gap, F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">")))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
-                        F.when(span["start"] >= state["at"], F.concat(state["parts"], new)).otherwise(state["parts"]).alias("parts"))
+    def mask(chunks: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            first = F.floor(start / _CHUNK)
+            near = F.slice(chunks, (first + 1).cast("int"), (F.floor(end / _CHUNK) - first + 1).cast("int"))
+            return F.substring(F.array_join(near, ""), (start - first * _CHUNK + 1).cast("int"), (end - start).cast("int"))
+
+        def step(state: Column, span: Column) -> Column:
+            new = F.array(between(state["at"], span["start"]), F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">")))
+            return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
+                            F.when(span["start"] >= state["at"], F.concat(state["new"], new)).otherwise(state["new"]).alias("new"))
+
+        return _in_order(F.col("spans"), "string", step, lambda at, parts: F.concat(
+            F.array_join(parts, ""), F.substring(F.col("text"), (at + 1).cast("int"), F.length("text"))))
 
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))
-    masked = F.aggregate("spans", start, step, lambda end: F.concat(
-        F.array_join(end["parts"], ""), F.substring(F.col("text"), (end["at"] + 1).cast("int"), F.length("text"))))
+    # Finding a position in a long text takes as long as reading up to it, so it is cut into chunks first.
+    masked = _let(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_CHUNK}}}"), F.lit(0)), mask)
     result = marked.withColumn("text", F.when(F.size("spans") > 0, masked).otherwise(F.col("text"))).drop("spans")
     return result.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else result

@@ -74,6 +74,17 @@ def test_personal_data_against_plain_patterns(spark):
     assert all(row.base == base_spans(row.text or "") for row in rows)
 
 
+def test_personal_data_in_a_text_with_very_many_matches(spark):
+    # Addresses are made up for the test.
+    text = "".join(f"é 10.0.{i % 300}.1, a{i}@b.example" + " " * (i % 7) for i in range(20_000))
+    docs = spark.createDataFrame([(1, text), (2, "no match" * 5000)], "doc_id long, text string")
+    spans = personal_data.with_spans(personal_data.with_candidates(docs), None)
+    assert [row.base for row in spans.select(personal_data.listed(F.col("spans")).alias("base")).collect()] == [base_spans(text), ""]
+    masked = {row.doc_id: row.text for row in personal_data.mask_personal_data(docs).collect()}
+    plain = re.sub(r"10\.0\.(\d+)\.1", lambda m: "<IP>" if int(m[1]) < 256 else m[0], re.sub(r"a\d+@b\.example", "<EMAIL>", text))
+    assert masked == {1: plain, 2: "no match" * 5000}
+
+
 def test_masking(spark, documents):
     # The addresses are made up for the test.
     rows = [(1, "mail a@b.example now", 0), (2, "nothing here", 12), (3, None, None)]
