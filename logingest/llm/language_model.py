@@ -2,13 +2,15 @@
 
 Counts of all tokens of the training documents give a base model. On top, the
 more frequent words are predicted from the words before them. They are the
-leaves of a tree, and each step from its root is a softmax over weights of
-hashed features (the previous word, the one before it, and both together). All
-other words share one leaf, whose probability is dealt out as in the base model.
+leaves of a Huffman tree, and each step from its root is a logistic choice between
+two branches, by weights of hashed features (the previous word, the one before it,
+and both together). A word thus takes about as many steps as its information has
+bits. All other words share one leaf, whose probability is dealt out as in the
+base model.
 
 Training starts from the word frequencies and reads all training documents. In
-each round, every task improves the current weights on its own documents, and
-the changes are averaged. The numbers of leaves and weights grow with the square
+each round, every task improves the current weights on its own documents, of which
+it needs only how often each run of three words occurs, and the changes are averaged. The numbers of leaves and weights grow with the square
 root of the count of tokens, about as fast as a language shows new words.
 Tokens are handled as 64-bit hashes.
 """
@@ -17,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from heapq import heapify, heappop, heapreplace
 from math import isqrt
 
 import numpy as np
@@ -29,20 +32,23 @@ from .arrow import bounded, slices
 from .shingles import batch_word_hashes, mix
 from .storage import Workspace
 
-BRANCHES = 32
 LEAST_WORDS = 1 << 13
-ROWS_PER_WORD = 4
-LEAST_ROWS = 1 << 16
+WEIGHTS_PER_WORD = 128
+LEAST_WEIGHTS = 1 << 21
 END = np.uint64(0x454E44)
 FREQUENT_TOKENS = 1 << 18
-# A task reads so many tokens for each row of weights that its texts outweigh its changes.
-TOKENS_PER_ROW = 32
+# A task reads so many tokens for each weight that its texts outweigh its changes.
+TOKENS_PER_WEIGHT = 1
 LEAST_TASKS = 8
 MERGED_AT_ONCE = 32
-_BLOCK = 4096
+_BLOCK = 1 << 17
 _BATCH = 4096
-_CHANGES = "block int, task int, rows binary, times binary, changes binary"
-_SALTS = [np.uint64(s) for s in (0x51ED270B, 0xA24BAED4, 0x9FB21C65)]
+_CHANGES = "block int, task int, changed binary, times binary, changes binary"
+# A run of three words is a number with so many bits for each.
+_BITS = 21
+_LAST = (1 << _BITS) - 1
+_RUNS_AT_ONCE = 4_000_000
+_TIMES_AT_ONCE = 4
 
 
 @dataclass
@@ -98,8 +104,23 @@ def frequent_counts(counts: DataFrame) -> Counts:
     return Counts(total.total, total.distinct, tokens[order], top["n"].to_numpy(np.int64)[order])
 
 
+def _binary_tree(mass: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A Huffman tree over at least two leaves: the parent of each node, whether
+    it is the second branch there, and its mass. Leaves come first, the root last."""
+    leaves = len(mass)
+    mass = np.concatenate((mass, np.zeros(leaves - 1)))
+    parent, second = np.zeros(len(mass), np.int64), np.zeros(len(mass), bool)
+    heap = list(zip(mass[:leaves].tolist(), range(leaves)))
+    heapify(heap)
+    for node in range(leaves, len(mass)):
+        (less, a), (more, b) = heappop(heap), heap[0]
+        heapreplace(heap, (less + more, node))
+        parent[[a, b]], second[b], mass[node] = node, True, less + more
+    return parent, second, mass
+
+
 class MaxEntModel:
-    """A tree of words, and the weights of the features for its branches."""
+    """A binary tree of words, and the weights of the features at its nodes."""
 
     def __init__(self, counts: Counts):
         words = predicted_words(counts.total)
@@ -107,86 +128,115 @@ class MaxEntModel:
         # Entry 0 stands for all other words; entries are ordered by frequency.
         self.entry = np.zeros(len(counts.tokens) + 1, np.int64)
         self.entry[frequent] = np.arange(1, len(frequent) + 1)
-        mass = np.zeros(len(frequent) + 1)
-        mass[1:] = (counts.counts[frequent] + 1) / (counts.total + counts.distinct + 1)
+        mass = np.zeros(max(len(frequent) + 1, 2))
+        mass[1:len(frequent) + 1] = (counts.counts[frequent] + 1) / (counts.total + counts.distinct + 1)
         mass[0] = max(1 - mass.sum(), 1e-12)
         self.other = mass[0]
-        # From the root down, the log mass of each node's branches.
-        self.biases: list[np.ndarray] = []
-        while not self.biases or len(mass) > 1:
-            mass = np.pad(mass, (0, -len(mass) % BRANCHES)).reshape(-1, BRANCHES)
-            with np.errstate(divide="ignore"):
-                self.biases.insert(0, np.maximum(np.log(mass), -60).astype(np.float32))
-            mass = mass.sum(axis=1)
-        rows = max(LEAST_ROWS, 1 << (ROWS_PER_WORD * words - 1).bit_length())
-        self.weights = np.zeros((rows, BRANCHES), np.float32)
-
-    def features(self, entries: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Three hashes for each token; nothing reaches over a document's start."""
-        before = np.concatenate(([-1], entries[:-1])) + 2
-        second = np.concatenate(([-1, -1], entries[:-2]))[:len(entries)] + 2
-        before[starts] = 0
-        second[starts] = 0
-        second[starts[starts + 1 < len(entries)] + 1] = 0
-        before, second = before.astype(np.uint64), second.astype(np.uint64)
-        return np.stack([mix(before ^ (_SALTS[0] << np.uint64(32))), mix(second ^ (_SALTS[1] << np.uint64(32))),
-                         mix((before << np.uint64(20)) ^ second ^ (_SALTS[2] << np.uint64(32)))])
-
-    def _steps(self, entries: np.ndarray, features: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each step from the root to the entries: the rows of weights, the
-        branches taken, and the exponentials of all branches' scores."""
-        for level, bias in enumerate(self.biases):
-            below = BRANCHES ** (len(self.biases) - level - 1)
-            nodes, taken = entries // (below * BRANCHES), entries // below % BRANCHES
-            salts = (nodes.astype(np.uint64) * np.uint64(16) + np.uint64(level + 1)) * np.uint64(0x9E3779B97F4A7C15)
-            rows = (mix(features + salts) & np.uint64(len(self.weights) - 1)).astype(np.intp)
-            scores = self.weights[rows[0]]
-            scores += self.weights[rows[1]]
-            scores += self.weights[rows[2]]
-            scores += bias[nodes]
-            yield rows, taken, np.exp(scores, out=scores)
-
-    def log_chances(self, entries: np.ndarray, features: np.ndarray) -> np.ndarray:
-        """The natural log probability of each entry after its features."""
-        out = np.zeros(len(entries))
-        for i in range(0, len(entries), _BATCH):
-            part = entries[i:i + _BATCH]
-            for _, taken, scores in self._steps(part, features[:, i:i + _BATCH]):
-                out[i:i + _BATCH] += np.log(scores[np.arange(len(part)), taken] / scores.sum(axis=1))
+        parent, second, masses = _binary_tree(np.maximum(mass, 1e-12))
+        # At each inner node, the log odds of its second branch by mass.
+        inner = np.zeros((len(mass) - 1, 2))
+        inner[parent[:-1] - len(mass), second[:-1].astype(int)] = masses[:-1]
+        self.biases = np.log(inner[:, 1] / inner[:, 0]).astype(np.float32)
+        # The weights of a feature at a node and at the next two below it on each
+        # side lie side by side: places 1 to 7 of 8.
+        tops, places = list(range(len(inner))), [1] * len(inner)
+        above, side = (parent[len(mass):] - len(mass)).tolist(), second[len(mass):].tolist()
+        for node in reversed(range(len(inner) - 1)):
+            if places[above[node]] < 4:
+                tops[node], places[node] = tops[above[node]], 2 * places[above[node]] + side[node]
+        self.salts, self.places = mix(np.array(tops, np.uint64) + np.uint64(1)), np.array(places, np.uint64)
+        # The inner nodes above each leaf and the branches taken there, leaf by leaf.
+        at, owners, nodes, taken = np.arange(len(mass)), [], [], []
+        while len(below := np.flatnonzero(at < len(masses) - 1)):
+            owners.append(below)
+            taken.append(second[at[below]])
+            at[below] = parent[at[below]]
+            nodes.append(at[below] - len(mass))
+        order = np.argsort(np.concatenate(owners), kind="stable")
+        self.nodes, self.taken = np.concatenate(nodes)[order].astype(np.int32), np.concatenate(taken)[order]
+        self.depths = np.bincount(np.concatenate(owners), minlength=len(mass))
+        self.firsts = np.cumsum(self.depths) - self.depths
+        self.weights = np.zeros(max(LEAST_WEIGHTS, 1 << (WEIGHTS_PER_WORD * words - 1).bit_length()), np.float32)
+
+    def _steps(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+        """All steps from the root to the last words of `runs`: how many each has,
+        the nodes, whether the second branch is taken, and the places of the
+        weights of three features: the word before, the one before it, and both."""
+        entries = runs & _LAST
+        depths = self.depths[entries]
+        at = np.repeat(self.firsts[entries] - np.cumsum(depths) + depths, depths) + np.arange(depths.sum())
+        nodes = self.nodes[at]
+        salts, inside, shift = self.salts[nodes], self.places[nodes], np.uint64(68 - len(self.weights).bit_length())
+        features = (mix((part + salt).view(np.uint64)) for part, salt in (
+            (runs >> 2 * _BITS, 1 << 62), (runs >> _BITS & _LAST, 1 << 61), (runs >> _BITS, 0)))
+        places = [((np.repeat(feature, depths) + salts >> shift << np.uint64(3)) | inside).view(np.int64) for feature in features]
+        return depths, nodes, self.taken[at], places
+
+    def log_chances(self, runs: np.ndarray) -> np.ndarray:
+        """The natural log probability of each run's last word after the others."""
+        out = np.zeros(len(runs))
+        for i in range(0, len(runs), _BATCH):
+            depths, nodes, taken, places = self._steps(runs[i:i + _BATCH])
+            scores = self.biases[nodes] + sum(self.weights[place] for place in places)
+            chances = -np.logaddexp(0, np.where(taken, -scores, scores), dtype=np.float64)
+            out[i:i + _BATCH] = np.add.reduceat(chances, np.cumsum(depths) - depths)
         return out
 
-    def learn(self, entries: np.ndarray, features: np.ndarray, rate: float, moved: np.ndarray) -> None:
-        """Gradient steps over batches; a row's steps shrink with what it has
-        moved so far."""
-        for i in range(0, len(entries), _BATCH):
-            part = entries[i:i + _BATCH]
-            for rows, taken, error in self._steps(part, features[:, i:i + _BATCH]):
-                error /= -error.sum(axis=1, keepdims=True)
-                error[np.arange(len(part)), taken] += 1
-                for row in rows:
-                    order = np.argsort(row, kind="stable")
-                    firsts = np.flatnonzero(np.diff(row[order], prepend=-1))
-                    slope = np.add.reduceat(error[order], firsts, axis=0)
-                    touched = row[order[firsts]]
-                    squares = moved[touched] + slope ** 2
-                    moved[touched] = squares
-                    self.weights[touched] += rate * slope / np.sqrt(squares + 1)
+    def learn(self, runs: np.ndarray, times: np.ndarray, rate: float, state: np.ndarray, slopes: np.ndarray) -> None:
+        """Gradient steps over batches of runs that occur so many times. `state`
+        has each weight and, as imaginary part, what it has moved so far, which
+        shrinks its steps. `slopes` has a zero for each weight, before and after."""
+        for i in range(0, len(runs), _BATCH):
+            depths, nodes, taken, places = self._steps(runs[i:i + _BATCH])
+            held = [state[place] for place in places]
+            scores = self.biases[nodes] + sum(h.real for h in held)
+            errors = (taken - 1 / (1 + np.exp(-scores))) * np.repeat(times[i:i + _BATCH], depths)
+            for place, new in zip(places, held):
+                np.add.at(slopes, place, errors)
+                # Places repeat: each repetition writes the same value.
+                slope = slopes[place]
+                slopes[place] = 0
+                new.imag += slope ** 2
+                new.real += rate * slope / np.sqrt(new.imag + 1)
+                state[place] = new
+
+
+def word_runs(entries: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Each entry with the two before it, as one number; nothing reaches over a
+    document's start."""
+    before = np.concatenate(([-1], entries[:-1])) + 2
+    second = np.concatenate(([-1, -1], entries[:-2]))[:len(entries)] + 2
+    before[starts] = 0
+    second[starts] = 0
+    second[starts[starts + 1 < len(entries)] + 1] = 0
+    return before << 2 * _BITS | second << _BITS | entries
+
+
+def distinct_runs(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct runs in random order, and how many times each occurs. One that
+    occurs often comes several times, each for at most `_TIMES_AT_ONCE`, as the
+    steps for a single visit are bounded."""
+    found, times = np.unique(runs, return_counts=True)
+    visits = -(-times // _TIMES_AT_ONCE)
+    order = np.random.default_rng(0).permutation(visits.sum())
+    return np.repeat(found, visits)[order], np.repeat(times / visits, visits)[order].astype(np.float32)
 
 
 def _pack(block: int, task: int, times: np.ndarray, changes: np.ndarray) -> pa.RecordBatch:
-    """The mean changes of a block's rows that `times` tasks have changed."""
-    rows = np.flatnonzero(times)
+    """The mean changes of a block's weights that `times` tasks have changed."""
+    changed = times > 0
     return pa.RecordBatch.from_arrays(
-        [pa.array([block], pa.int32()), pa.array([task], pa.int32()), pa.array([rows.astype(np.int16).tobytes()]),
-         pa.array([times[rows].astype(np.int32).tobytes()]), pa.array([changes[rows].astype(np.float16).tobytes()])],
-        names=["block", "task", "rows", "times", "changes"])
+        [pa.array([block], pa.int32()), pa.array([task], pa.int32()), pa.array([np.packbits(changed).tobytes()]),
+         pa.array([times[changed].astype(np.int32).tobytes()]), pa.array([changes[changed].astype(np.float16).tobytes()])],
+        names=["block", "task", "changed", "times", "changes"])
 
 
 def _add(times: np.ndarray, sums: np.ndarray, found: dict) -> None:
     """Add packed changes to a block's sums."""
-    rows, n = np.frombuffer(found["rows"], np.int16), np.frombuffer(found["times"], np.int32)
-    times[rows] += n
-    sums[rows] += np.frombuffer(found["changes"], np.float16).reshape(len(rows), -1) * n[:, None].astype(np.float32)
+    changed = np.unpackbits(np.frombuffer(found["changed"], np.uint8), count=len(times)).view(bool)
+    n = np.frombuffer(found["times"], np.int32)
+    times[changed] += n
+    sums[changed] += np.frombuffer(found["changes"], np.float16) * n.astype(np.float32)
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,10 +246,10 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in batch.to_pylist():
             key = found["block"], found["task"]
             if key not in held:
-                held[key] = np.zeros(_BLOCK, np.int64), np.zeros((_BLOCK, BRANCHES), np.float32)
+                held[key] = np.zeros(_BLOCK, np.int32), np.zeros(_BLOCK, np.float32)
             _add(*held[key], found)
     for (block, task), (times, sums) in held.items():
-        yield _pack(block, task, times, sums / np.maximum(times, 1)[:, None])
+        yield _pack(block, task, times, sums / np.maximum(times, 1))
 
 
 def _entries(words: list[np.ndarray], counts: Counts, model: MaxEntModel) -> tuple[np.ndarray, ...]:
@@ -221,7 +271,7 @@ def train(docs: DataFrame, counts: Counts, rounds: int = 3, rate: float = 0.5) -
     model = MaxEntModel(counts)
     spark = docs.sparkSession
     work = Workspace(spark, "language-model")
-    tasks = max(LEAST_TASKS, -(-counts.total // (TOKENS_PER_ROW * len(model.weights))))
+    tasks = max(LEAST_TASKS, -(-counts.total // (TOKENS_PER_WEIGHT * len(model.weights))))
     known = spark.sparkContext.broadcast((counts, model))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,19 +286,23 @@ def train(docs: DataFrame, counts: Counts, rounds: int = 3, rate: float = 0.5) -
         current = spark.sparkContext.broadcast(model)
 
         def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            given = current.value
-            own = MaxEntModel.__new__(MaxEntModel)
-            own.__dict__.update(given.__dict__, weights=given.weights.copy())
-            moved = np.zeros_like(own.weights)
+            model = current.value
+            state, slopes = model.weights.astype(np.complex64), np.zeros_like(model.weights)
+            held, size = [], 0
             for batch in slices(batches, 200):
                 parts = [np.frombuffer(part, np.int32) for part in batch.column("entries").to_pylist()]
-                entries = np.concatenate(parts).astype(np.int64)
                 starts = np.concatenate(([0], np.cumsum([len(part) for part in parts])[:-1])).astype(np.int64)
-                own.learn(entries, own.features(entries, starts), rate, moved)
-            for i in range(0, len(moved), _BLOCK):
-                times = moved[i:i + _BLOCK].any(axis=1).astype(np.int64)
+                held.append(word_runs(np.concatenate(parts).astype(np.int64), starts))
+                size += len(held[-1])
+                if size > _RUNS_AT_ONCE:
+                    model.learn(*distinct_runs(np.concatenate(held)), rate, state, slopes)
+                    held, size = [], 0
+            if held:
+                model.learn(*distinct_runs(np.concatenate(held)), rate, state, slopes)
+            for i in range(0, len(state), _BLOCK):
+                times = (state.imag[i:i + _BLOCK] > 0).astype(np.int32)
                 if times.any():
-                    yield _pack(i // _BLOCK, TaskContext.get().partitionId(), times, own.weights[i:i + _BLOCK] - given.weights[i:i + _BLOCK])
+                    yield _pack(i // _BLOCK, TaskContext.get().partitionId(), times, state.real[i:i + _BLOCK] - model.weights[i:i + _BLOCK])
 
         changes = encoded.repartition(tasks, "place").select("entries").mapInArrow(improve, _CHANGES)
         left = tasks
@@ -256,11 +310,11 @@ def train(docs: DataFrame, counts: Counts, rounds: int = 3, rate: float = 0.5) -
             left = -(-left // MERGED_AT_ONCE)
             changes = (changes.withColumn("task", F.floor(F.col("task") / MERGED_AT_ONCE).cast("int"))
                        .repartition("block", "task").mapInArrow(_merge, _CHANGES))
-        times, sums = np.zeros(len(model.weights), np.int64), np.zeros_like(model.weights)
+        times, sums = np.zeros(len(model.weights), np.int32), np.zeros_like(model.weights)
         for found in changes.toLocalIterator():
             at = slice(found.block * _BLOCK, (found.block + 1) * _BLOCK)
             _add(times[at], sums[at], found.asDict())
-        model.weights += sums / np.maximum(times, 1)[:, None].astype(np.float32)
+        model.weights += sums / np.maximum(times, 1).astype(np.float32)
         current.destroy()
     known.destroy()
     work.clear()
@@ -290,7 +344,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
         for batch in slices(batches, 200):
             words = list(batch_word_hashes(batch.column("text").to_pylist()))
             tokens, at, entries, starts = _entries(words, counts, model)
-            chances = model.log_chances(entries, model.features(entries, starts)) / np.log(10)
+            chances = model.log_chances(word_runs(entries, starts)) / np.log(10)
             chances[entries == 0] += base[at[entries == 0]] - np.log10(model.other)
             rare = at == len(counts.tokens)
             per_document = np.add.reduceat(rare.astype(np.int64), starts)

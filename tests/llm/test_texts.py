@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from logingest.llm import personal_data
-from logingest.llm.language_model import Counts, MaxEntModel, score_documents
+from logingest.llm.language_model import Counts, MaxEntModel, distinct_runs, score_documents, word_runs
 from logingest.llm.language_profiles import identify_languages, keep_identified
 from logingest.llm.toxicity import classify_toxicity
 
@@ -132,3 +132,20 @@ def test_language_model_grows_with_its_counts():
     tokens = np.arange(1 << 18, dtype=np.uint64)
     small, large = (MaxEntModel(Counts(total, len(tokens), tokens, np.ones(len(tokens), np.int64))) for total in (10**6, 10**9))
     assert large.entry.max() > 10 * small.entry.max() and len(large.weights) > 4 * len(small.weights)
+
+
+def test_language_model_takes_few_steps_to_frequent_words():
+    counts = Counts(2**20 - 11, 10, np.arange(10, dtype=np.uint64), np.array([2**k - 1 for k in range(19, 9, -1)]))
+    model = MaxEntModel(counts)
+    steps = model.depths[model.entry[:10]]
+    assert steps.tolist() == list(range(1, 11))
+    # Before any training, words are as likely as they are frequent, whatever precedes them.
+    entries = model.entry[:10]
+    chances = np.exp(model.log_chances(word_runs(entries, np.array([0, 4]))))
+    assert np.allclose(chances, (counts.counts + 1) / 2**20, rtol=1e-4)
+
+
+def test_language_model_visits_repeated_runs_a_few_times():
+    runs, times = distinct_runs(np.repeat([7, 8, 9], [1, 400, 3]))
+    assert len(runs) == 102 and times.max() <= 4
+    assert [times[runs == run].sum() for run in (7, 8, 9)] == [1, 400, 3]
