@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import cache
-from operator import add
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -90,14 +90,18 @@ class RecentIds:
         self.newer: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
-    def missing(self, words: set[str]) -> set[str]:
+    def missing(self, words: list[str]) -> list[str]:
         """Which words have to be encoded; all others are in `newer` then."""
         if len(self.newer) > self.most:
             self.newer, self.older = {}, self.newer
-        unknown = words.difference(self.newer)
+        unknown = [word for word in words if word not in self.newer]
         known = {word: self.older[word] for word in unknown if word in self.older}
         self.newer.update(known)
-        return unknown.difference(known)
+        return [word for word in unknown if word not in known]
+
+
+def _strings(words: pa.StringArray) -> list[str]:
+    return words.to_numpy(zero_copy_only=False).tolist()
 
 
 class WordTokenizer:
@@ -113,46 +117,48 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.separator = self.tokenizer.token_to_id(_SEPARATOR)
-        self.words = RecentIds()
-        self.stems = RecentIds()
+        self.recent = RecentIds()
+        # Some letters end in a mark once they are normalised and lower-cased;
+        # marks join punctuation.
+        letters = (chr(code) for code in range(0x80, 0x10000))
+        marked = (c for c in letters if c.isalnum() and not normalize("NFC", c).lower()[-1].isalnum())
+        self.open_end = f"[{''.join(marked)}]$"
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-
-    def _learn(self, stems: set[str]) -> None:
-        """Encode new stems together, with a special token between them."""
-        new = self.stems.missing(stems)
-        plain = [stem for stem in new if "<|" not in stem]
+        # Unlike encode(), this does not track where in the text each id begins.
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _word_ids(self, words: pa.StringArray) -> pa.LargeBinaryArray:
+        """The ids of distinct words, each distinct one looked up once. New ones
+        are encoded together, with a special token between them."""
+        found = words.dictionary_encode()
+        distinct = _strings(found.dictionary)
+        new = self.recent.missing(distinct)
+        plain = [word for word in new if "<|" not in word]
         if plain:
             ids = self._ids(_SEPARATOR.join(["", *plain, ""]))
             bounds = (np.flatnonzero(ids == self.separator) * 4).tolist()
             data = ids.tobytes()
-            self.stems.newer.update((stem, data[a + 4:b]) for stem, a, b in zip(plain, bounds, bounds[1:]))
-        for stem in new.difference(plain):
-            self.stems.newer[stem] = self._ids(stem).tobytes()
-
-    def _word_ids(self, words: list[str]) -> list[bytes]:
-        new = list(self.words.missing(set(words)))
-        stems, closings = [], []
-        for word in new:
-            plain = word.lower() if word.isascii() and "<|" not in word else word
-            stem = plain.rstrip(_CLOSING)
-            # A letter can end in a mark once it is lower-cased; marks join punctuation.
-            if not stem[-1:].lower()[-1:].isalnum():
-                stem = plain
-            stems.append(stem)
-            closings.append(plain[len(stem):])
-        self._learn({*stems, *closings})
-        ids = self.stems.newer.__getitem__
-        self.words.newer.update(zip(new, map(add, map(ids, stems), map(ids, closings))))
-        return list(map(self.words.newer.__getitem__, words))
+            self.recent.newer.update((word, data[a + 4:b]) for word, a, b in zip(plain, bounds, bounds[1:]))
+        self.recent.newer.update((word, self._ids(word).tobytes()) for word in new if "<|" in word)
+        return pa.array(map(self.recent.newer.__getitem__, distinct), pa.large_binary(), size=len(distinct)).take(found.indices)
+
+    def _split(self, words: pa.StringArray) -> tuple[pa.StringArray, pa.StringArray]:
+        """Words in lower case without their closing punctuation, and the latter."""
+        as_written = pc.or_(pc.invert(pc.string_is_ascii(words)), pc.match_substring(words, "<|"))
+        words = pc.if_else(as_written, words, pc.ascii_lower(words))
+        stems = pc.utf8_rtrim(words, characters=_CLOSING)
+        apart = pc.and_not(pc.match_substring_regex(stems, r"[\p{L}\p{N}]$"), pc.match_substring_regex(stems, self.open_end))
+        closings = pc.struct_field(pc.extract_regex(words, f"(?P<closing>[{_CLOSING}]*)$"), "closing")
+        return pc.if_else(apart, stems, words), pc.if_else(apart, closings, "")
 
     def encode(self, texts: pa.StringArray) -> list[np.ndarray]:
         """The ids of each text; a null text has none. Arrow splits the texts and
         puts the ids together, so Python sees each distinct word once."""
         split = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
         words = split.values.dictionary_encode()
-        ids = pa.array(self._word_ids(words.dictionary.to_pylist()), pa.large_binary()).take(words.indices)
+        stems, closings = map(self._word_ids, self._split(words.dictionary))
+        ids = pc.binary_join_element_wise(stems, closings, pa.scalar(b"", pa.large_binary())).take(words.indices)
         _, starts, data = ids.buffers()
         bounds = np.frombuffer(starts, np.int64)[split.offsets.to_numpy()] // 4
         return np.split(np.frombuffer(data, "<u4", bounds[-1]), bounds[1:-1])
