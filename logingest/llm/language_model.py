@@ -8,10 +8,14 @@ and both together). A word thus takes about as many steps as its information has
 bits. All other words share one leaf, whose probability is dealt out as in the
 base model.
 
-Training starts from the word frequencies and reads all training documents. In
-each round, every task improves the current weights on its own documents, of which
-it needs only how often each run of three words occurs, and the changes are averaged. The numbers of leaves and weights grow with the square
-root of the count of tokens, about as fast as a language shows new words.
+Training starts from the word frequencies and uses all training documents, of
+which it needs only how often each run of three words occurs. Spark counts equal
+runs together. Generalized iterative scaling then fits one kind of feature after
+the other: over all runs, each weight's branches are tallied as taken and as
+expected so far, and the weight moves by the logarithm of their ratio. A second
+pass over the kinds fits the training documents more closely, but others less well.
+The numbers of leaves and weights grow with the square root of the count of tokens,
+about as fast as a language shows new words.
 Tokens are handled as 64-bit hashes.
 """
 
@@ -24,7 +28,7 @@ from math import isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,14 +45,20 @@ FREQUENT_TOKENS = 1 << 18
 TOKENS_PER_WEIGHT = 1
 LEAST_TASKS = 8
 MERGED_AT_ONCE = 32
+# Branches as frequent as before that are added to each weight's tallies.
+PRIOR = 32
 _BLOCK = 1 << 17
 _BATCH = 4096
-_CHANGES = "block int, task int, changed binary, times binary, changes binary"
+_TALLIES = "block int, task int, seen binary, tallies binary"
+# The features: the word before, the one before it, and both. Each kind has its
+# own part of the weights, from and to so many quarters.
+_KINDS = ((0, 1), (1, 2), (2, 4))
 # A run of three words is a number with so many bits for each.
 _BITS = 21
 _LAST = (1 << _BITS) - 1
 _RUNS_AT_ONCE = 4_000_000
-_TIMES_AT_ONCE = 4
+_TOKENS_PER_BUCKET = 1 << 22
+_RUNS_PER_ROW = 1 << 17
 
 
 @dataclass
@@ -158,47 +168,68 @@ class MaxEntModel:
         self.firsts = np.cumsum(self.depths) - self.depths
         self.weights = np.zeros(max(LEAST_WEIGHTS, 1 << (WEIGHTS_PER_WORD * words - 1).bit_length()), np.float32)
 
-    def _steps(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+    def part(self, kind: int) -> slice:
+        """The weights of one kind of feature."""
+        first, end = (len(self.weights) // 4 * quarter for quarter in _KINDS[kind])
+        return slice(first, end)
+
+    def _steps(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All steps from the root to the last words of `runs`: how many each has,
-        the nodes, whether the second branch is taken, and the places of the
-        weights of three features: the word before, the one before it, and both."""
+        the nodes, and whether the second branch is taken."""
         entries = runs & _LAST
         depths = self.depths[entries]
         at = np.repeat(self.firsts[entries] - np.cumsum(depths) + depths, depths) + np.arange(depths.sum())
-        nodes = self.nodes[at]
-        salts, inside, shift = self.salts[nodes], self.places[nodes], np.uint64(68 - len(self.weights).bit_length())
-        features = (mix((part + salt).view(np.uint64)) for part, salt in (
-            (runs >> 2 * _BITS, 1 << 62), (runs >> _BITS & _LAST, 1 << 61), (runs >> _BITS, 0)))
-        places = [((np.repeat(feature, depths) + salts >> shift << np.uint64(3)) | inside).view(np.int64) for feature in features]
-        return depths, nodes, self.taken[at], places
+        return depths, self.nodes[at], self.taken[at]
+
+    def _places(self, runs: np.ndarray, depths: np.ndarray, nodes: np.ndarray, kinds: int) -> list[np.ndarray]:
+        """Where the weights of the first kinds of features are, for each step."""
+        salts, inside, places = self.salts[nodes], self.places[nodes], []
+        for kind, words in enumerate((runs >> _BITS & _LAST, runs >> 2 * _BITS, runs >> _BITS)[:kinds]):
+            part = self.part(kind)
+            shift = np.uint64(68 - (part.stop - part.start).bit_length())
+            feature = np.repeat(mix(words.view(np.uint64)), depths)
+            places.append(((feature + salts >> shift << np.uint64(3)) | inside).view(np.int64) + part.start)
+        return places
 
     def log_chances(self, runs: np.ndarray) -> np.ndarray:
         """The natural log probability of each run's last word after the others."""
         out = np.zeros(len(runs))
         for i in range(0, len(runs), _BATCH):
-            depths, nodes, taken, places = self._steps(runs[i:i + _BATCH])
-            scores = self.biases[nodes] + sum(self.weights[place] for place in places)
-            chances = -np.logaddexp(0, np.where(taken, -scores, scores), dtype=np.float64)
-            out[i:i + _BATCH] = np.add.reduceat(chances, np.cumsum(depths) - depths)
+            depths, nodes, taken = self._steps(runs[i:i + _BATCH])
+            scores = self.biases[nodes]
+            for places in self._places(runs[i:i + _BATCH], depths, nodes, len(_KINDS)):
+                scores += self.weights[places]
+            against = np.where(taken, -scores, scores)
+            # log(1 + exp(x)), which is x for large x.
+            chances = np.maximum(against, 0) + np.log(1 + np.exp(-np.abs(against)))
+            out[i:i + _BATCH] = -np.add.reduceat(chances, np.cumsum(depths) - depths, dtype=np.float64)
         return out
 
-    def learn(self, runs: np.ndarray, times: np.ndarray, rate: float, state: np.ndarray, slopes: np.ndarray) -> None:
-        """Gradient steps over batches of runs that occur so many times. `state`
-        has each weight and, as imaginary part, what it has moved so far, which
-        shrinks its steps. `slopes` has a zero for each weight, before and after."""
+    def tally(self, runs: np.ndarray, times: np.ndarray, kind: int, tallies: np.ndarray) -> None:
+        """Add runs that occur so many times to the tallies of one kind's weights:
+        how often the first and second branch are taken, and how often the model
+        expects them, by the features up to this kind."""
+        taken_so_far, expected = tallies
         for i in range(0, len(runs), _BATCH):
-            depths, nodes, taken, places = self._steps(runs[i:i + _BATCH])
-            held = [state[place] for place in places]
-            scores = self.biases[nodes] + sum(h.real for h in held)
-            errors = (taken - 1 / (1 + np.exp(-scores))) * np.repeat(times[i:i + _BATCH], depths)
-            for place, new in zip(places, held):
-                np.add.at(slopes, place, errors)
-                # Places repeat: each repetition writes the same value.
-                slope = slopes[place]
-                slopes[place] = 0
-                new.imag += slope ** 2
-                new.real += rate * slope / np.sqrt(new.imag + 1)
-                state[place] = new
+            depths, nodes, taken = self._steps(runs[i:i + _BATCH])
+            *earlier, own = self._places(runs[i:i + _BATCH], depths, nodes, kind + 1)
+            scores = self.biases[nodes]
+            for places in earlier:
+                scores += self.weights[places]
+            first = 2 * (own - self.part(kind).start)
+            visits = np.repeat(times[i:i + _BATCH].astype(np.float32), depths)
+            np.add.at(taken_so_far, first + taken, visits)
+            np.add.at(expected, first, visits / (1 + np.exp(scores)))
+            np.add.at(expected, first + 1, visits / (1 + np.exp(-scores)))
+
+
+def scaled(tallies: np.ndarray) -> np.ndarray:
+    """The weights that bring the expected branches to those taken. `tallies` has a
+    row for each: first and second branch taken, first and second expected."""
+    taken, expected = tallies[:, :2], tallies[:, 2:]
+    prior = PRIOR * expected / np.maximum(expected.sum(axis=1, keepdims=True), 1e-9) + 1e-6
+    moves = np.log((taken + prior) / (expected + prior))
+    return moves[:, 1] - moves[:, 0]
 
 
 def word_runs(entries: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -212,44 +243,88 @@ def word_runs(entries: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return before << 2 * _BITS | second << _BITS | entries
 
 
-def distinct_runs(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct runs in random order, and how many times each occurs. One that
-    occurs often comes several times, each for at most `_TIMES_AT_ONCE`, as the
-    steps for a single visit are bounded."""
+def distinct_runs(runs: np.ndarray, most: int = 4) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct runs in order, and how many times each occurs, in single bytes.
+    One that occurs more than `most` times comes several times."""
     found, times = np.unique(runs, return_counts=True)
-    visits = -(-times // _TIMES_AT_ONCE)
-    order = np.random.default_rng(0).permutation(visits.sum())
-    return np.repeat(found, visits)[order], np.repeat(times / visits, visits)[order].astype(np.float32)
+    visits = -(-times // most)
+    parts = np.full(visits.sum(), most, np.uint8)
+    parts[np.cumsum(visits) - 1] = times - most * (visits - 1)
+    return np.repeat(found, visits), parts
+
+
+def count_runs(docs: DataFrame, known: Broadcast, total: int) -> DataFrame:
+    """How often each run of three words occurs in all documents. `known` has the
+    token counts and the model. Returns rows of many runs each: runs and times, as
+    packed numbers."""
+    buckets = max(LEAST_TASKS, -(-total // _TOKENS_PER_BUCKET))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, model = known.value
+        held, size = [], 0
+
+        def emit() -> pa.RecordBatch:
+            runs, times = distinct_runs(np.concatenate(held), most=255)
+            # Runs after the same two words share a bucket.
+            bucket = (mix((runs >> _BITS).view(np.uint64)) % np.uint64(buckets)).astype(np.int32)
+            order = np.argsort(bucket, kind="stable")
+            bounds = np.searchsorted(bucket[order], np.arange(1, buckets))
+            return pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(buckets, dtype=np.int32)), pa.array([part.tobytes() for part in np.split(runs[order], bounds)]),
+                 pa.array([part.tobytes() for part in np.split(times[order], bounds)])], names=["bucket", "runs", "times"])
 
+        for batch in slices(batches, 200):
+            _, _, entries, starts = _entries(list(batch_word_hashes(batch.column("text").to_pylist())), counts, model)
+            held.append(word_runs(entries, starts))
+            size += len(entries)
+            if size > _RUNS_AT_ONCE:
+                yield emit()
+                held, size = [], 0
+        if held:
+            yield emit()
 
-def _pack(block: int, task: int, times: np.ndarray, changes: np.ndarray) -> pa.RecordBatch:
-    """The mean changes of a block's weights that `times` tasks have changed."""
-    changed = times > 0
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [(np.frombuffer(row["runs"], np.int64), np.frombuffer(row["times"], np.uint8))
+                for batch in slices(batches, 1) for row in batch.to_pylist()]
+        if not sum(len(runs) for runs, _ in held):
+            return
+        runs, times = (np.concatenate(parts) for parts in zip(*held))
+        held.clear()
+        order = np.argsort(runs)
+        runs, times = runs[order], times[order]
+        firsts = np.flatnonzero(np.concatenate(([True], runs[1:] != runs[:-1])))
+        runs, times = runs[firsts], np.add.reduceat(times, firsts, dtype=np.int64).astype(np.float32)
+        for i in range(0, len(runs), _RUNS_PER_ROW):
+            yield pa.RecordBatch.from_arrays([pa.array([runs[i:i + _RUNS_PER_ROW].tobytes()]), pa.array([times[i:i + _RUNS_PER_ROW].tobytes()])],
+                                             names=["runs", "times"])
+
+    return (docs.select("text").mapInArrow(count, "bucket int, runs binary, times binary").repartitionById(buckets, "bucket")
+            .select("runs", "times").mapInArrow(add, "runs binary, times binary"))
+
+
+def _pack(block: int, task: int, tallies: np.ndarray) -> pa.RecordBatch:
+    """A block of tallies without its empty rows. Half-precision numbers hold the
+    fourth roots of any count to a fifth of a percent."""
+    seen = tallies.any(axis=1)
     return pa.RecordBatch.from_arrays(
-        [pa.array([block], pa.int32()), pa.array([task], pa.int32()), pa.array([np.packbits(changed).tobytes()]),
-         pa.array([times[changed].astype(np.int32).tobytes()]), pa.array([changes[changed].astype(np.float16).tobytes()])],
-        names=["block", "task", "changed", "times", "changes"])
+        [pa.array([block], pa.int32()), pa.array([task], pa.int32()), pa.array([np.packbits(seen).tobytes()]),
+         pa.array([np.sqrt(np.sqrt(tallies[seen])).astype(np.float16).tobytes()])], names=["block", "task", "seen", "tallies"])
 
 
-def _add(times: np.ndarray, sums: np.ndarray, found: dict) -> None:
-    """Add packed changes to a block's sums."""
-    changed = np.unpackbits(np.frombuffer(found["changed"], np.uint8), count=len(times)).view(bool)
-    n = np.frombuffer(found["times"], np.int32)
-    times[changed] += n
-    sums[changed] += np.frombuffer(found["changes"], np.float16) * n.astype(np.float32)
+def _add(tallies: np.ndarray, found: dict) -> None:
+    """Add packed tallies to a block's sums."""
+    seen = np.unpackbits(np.frombuffer(found["seen"], np.uint8), count=len(tallies)).view(bool)
+    tallies[seen] += np.frombuffer(found["tallies"], np.float16).reshape(-1, 4).astype(np.float32) ** 4
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Average the changes of equal blocks and tasks."""
-    held: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
+    """Add up the tallies of equal blocks and tasks."""
+    held: dict[tuple[int, int], np.ndarray] = {}
     for batch in slices(batches, 1):
         for found in batch.to_pylist():
-            key = found["block"], found["task"]
-            if key not in held:
-                held[key] = np.zeros(_BLOCK, np.int32), np.zeros(_BLOCK, np.float32)
-            _add(*held[key], found)
-    for (block, task), (times, sums) in held.items():
-        yield _pack(block, task, times, sums / np.maximum(times, 1))
+            _add(held.setdefault((found["block"], found["task"]), np.zeros((_BLOCK, 4), np.float32)), found)
+    for (block, task), tallies in held.items():
+        yield _pack(block, task, tallies)
 
 
 def _entries(words: list[np.ndarray], counts: Counts, model: MaxEntModel) -> tuple[np.ndarray, ...]:
@@ -265,58 +340,43 @@ def _entries(words: list[np.ndarray], counts: Counts, model: MaxEntModel) -> tup
     return tokens, at, model.entry[at], starts
 
 
-def train(docs: DataFrame, counts: Counts, rounds: int = 3, rate: float = 0.5) -> MaxEntModel:
-    """Fit the weights on all documents. The tasks' changes are merged in a tree,
+def train(docs: DataFrame, counts: Counts) -> MaxEntModel:
+    """Fit the weights on all documents. The tasks' tallies are merged in a tree,
     so that the driver receives about as much as the table of weights holds."""
     model = MaxEntModel(counts)
     spark = docs.sparkSession
     work = Workspace(spark, "language-model")
     tasks = max(LEAST_TASKS, -(-counts.total // (TOKENS_PER_WEIGHT * len(model.weights))))
     known = spark.sparkContext.broadcast((counts, model))
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, model = known.value
-        for batch in slices(batches, 200):
-            _, _, entries, starts = _entries(list(batch_word_hashes(batch.column("text").to_pylist())), counts, model)
-            parts = [part.tobytes() for part in np.split(entries.astype(np.int32), starts[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column("place"), pa.array(parts, pa.binary())], names=["place", "entries"])
-
-    encoded = work.store(docs.select("text", F.xxhash64("text", "doc_id").alias("place")).mapInArrow(encode, "place long, entries binary"))
-    for _ in range(rounds):
+    counted = work.store(count_runs(docs, known, counts.total))
+    known.destroy()
+    for kind in range(len(_KINDS)):
         current = spark.sparkContext.broadcast(model)
 
-        def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             model = current.value
-            state, slopes = model.weights.astype(np.complex64), np.zeros_like(model.weights)
-            held, size = [], 0
-            for batch in slices(batches, 200):
-                parts = [np.frombuffer(part, np.int32) for part in batch.column("entries").to_pylist()]
-                starts = np.concatenate(([0], np.cumsum([len(part) for part in parts])[:-1])).astype(np.int64)
-                held.append(word_runs(np.concatenate(parts).astype(np.int64), starts))
-                size += len(held[-1])
-                if size > _RUNS_AT_ONCE:
-                    model.learn(*distinct_runs(np.concatenate(held)), rate, state, slopes)
-                    held, size = [], 0
-            if held:
-                model.learn(*distinct_runs(np.concatenate(held)), rate, state, slopes)
-            for i in range(0, len(state), _BLOCK):
-                times = (state.imag[i:i + _BLOCK] > 0).astype(np.int32)
-                if times.any():
-                    yield _pack(i // _BLOCK, TaskContext.get().partitionId(), times, state.real[i:i + _BLOCK] - model.weights[i:i + _BLOCK])
-
-        changes = encoded.repartition(tasks, "place").select("entries").mapInArrow(improve, _CHANGES)
-        left = tasks
+            part = model.part(kind)
+            tallies = np.zeros((2, 2 * (part.stop - part.start)), np.float32)
+            for batch in slices(batches, 1):
+                for row in batch.to_pylist():
+                    model.tally(np.frombuffer(row["runs"], np.int64), np.frombuffer(row["times"], np.float32), kind, tallies)
+            rows = tallies.reshape(2, -1, 2)
+            for i in range(0, rows.shape[1], _BLOCK):
+                block = np.concatenate(rows[:, i:i + _BLOCK], axis=1)
+                if block.any():
+                    yield _pack(i // _BLOCK, TaskContext.get().partitionId(), block)
+
+        tallies, left = counted.coalesce(tasks).mapInArrow(tally, _TALLIES), tasks
         while left > 1:
             left = -(-left // MERGED_AT_ONCE)
-            changes = (changes.withColumn("task", F.floor(F.col("task") / MERGED_AT_ONCE).cast("int"))
-                       .repartition("block", "task").mapInArrow(_merge, _CHANGES))
-        times, sums = np.zeros(len(model.weights), np.int32), np.zeros_like(model.weights)
-        for found in changes.toLocalIterator():
-            at = slice(found.block * _BLOCK, (found.block + 1) * _BLOCK)
-            _add(times[at], sums[at], found.asDict())
-        model.weights += sums / np.maximum(times, 1).astype(np.float32)
+            tallies = (tallies.withColumn("task", F.floor(F.col("task") / MERGED_AT_ONCE).cast("int"))
+                       .repartition("block", "task").mapInArrow(_merge, _TALLIES))
+        weights = model.weights[model.part(kind)]
+        for found in tallies.toLocalIterator():
+            block = np.zeros((_BLOCK, 4), np.float32)
+            _add(block, found.asDict())
+            weights[found.block * _BLOCK:(found.block + 1) * _BLOCK] = scaled(block)
         current.destroy()
-    known.destroy()
     work.clear()
     return model
 

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from logingest.llm import personal_data
-from logingest.llm.language_model import Counts, MaxEntModel, distinct_runs, score_documents, word_runs
+from logingest.llm.language_model import Counts, MaxEntModel, count_runs, count_tokens, distinct_runs, frequent_counts, score_documents, word_runs
 from logingest.llm.language_profiles import identify_languages, keep_identified
 from logingest.llm.toxicity import classify_toxicity
 
@@ -149,3 +149,16 @@ def test_language_model_visits_repeated_runs_a_few_times():
     runs, times = distinct_runs(np.repeat([7, 8, 9], [1, 400, 3]))
     assert len(runs) == 102 and times.max() <= 4
     assert [times[runs == run].sum() for run in (7, 8, 9)] == [1, 400, 3]
+
+
+def test_language_model_trains_on_each_distinct_run_once(spark):
+    texts = ["a b c"] * 700 + ["a b d", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    counts = frequent_counts(count_tokens(docs))
+    known = spark.sparkContext.broadcast((counts, MaxEntModel(counts)))
+    rows = count_runs(docs, known, counts.total).collect()
+    runs = np.concatenate([np.frombuffer(row.runs, np.int64) for row in rows])
+    times = np.concatenate([np.frombuffer(row.times, np.float32) for row in rows])
+    # After "a b" come c and d, and after each of them the end, which also follows nothing.
+    assert len(set(runs.tolist())) == len(runs) == 7
+    assert sorted(times.tolist()) == [1, 1, 2, 700, 700, 701, 701]
