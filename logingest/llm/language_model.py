@@ -404,7 +404,8 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
         for batch in slices(batches, 200):
             words = list(batch_word_hashes(batch.column("text").to_pylist()))
             tokens, at, entries, starts = _entries(words, counts, model)
-            chances = model.log_chances(word_runs(entries, starts)) / np.log(10)
+            runs, which = np.unique(word_runs(entries, starts), return_inverse=True)
+            chances = model.log_chances(runs)[which] / np.log(10)
             chances[entries == 0] += base[at[entries == 0]] - np.log10(model.other)
             rare = at == len(counts.tokens)
             per_document = np.add.reduceat(rare.astype(np.int64), starts)
