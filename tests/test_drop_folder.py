@@ -64,3 +64,13 @@ def test_quarantine_round_trip(spark, scratch):
     got = sorted((r.file_path, r.line, r.reject_reason) for r in q.collect())
     assert got == sorted([("a/qq_1.txt", bad, "bad_value"), ("a/qq_1.txt", "", "field_count"),
                           ("a/search_1.txt", LINE, "unknown_type")])
+
+
+def test_many_small_files_land_in_few(spark, scratch):
+    root, out = os.path.join(scratch, "drop"), os.path.join(scratch, "landing")
+    for i in range(1000):
+        write(root, f"s{i % 5}/qq_{i}.txt", (LINE + "\n").encode())
+    landed = land_drop_files(spark, root, out, rksj=1)
+    assert landed.select("file_path").distinct().count() == landed.count() == 1000
+    files = [f for f in os.listdir(os.path.join(out, "outcome=accepted")) if f.endswith(".parquet")]
+    assert len(files) <= 4 * spark.sparkContext.defaultParallelism
