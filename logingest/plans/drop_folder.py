@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..operators.landing import (
     land_drop_folder,
     landed,
+    quarantine_lines,
     read_accepted,
     write_landing,
 )
@@ -118,10 +119,7 @@ def quarantine_bad_lines(spark: SparkSession, drop_root: str, fail_dir: str,
                          specs: dict[str, RecordSpec] = PRESETS, suffixes=("txt",)) -> DataFrame:
     """Write every rejected line, unchanged, with its reason and source path
     under `fail_dir`, and return what the quarantine holds."""
-    judged = landed(read_drop_folder(spark, drop_root, suffixes), specs)
-    bad = judged.where(F.col("reject_reason").isNotNull()).select("file_path", "line", "reject_reason")
-    bad.write.mode("append").parquet(fail_dir)
-    return spark.read.parquet(fail_dir).select("file_path", "line", "reject_reason")
+    return quarantine_lines(spark, read_drop_folder(spark, drop_root, suffixes), fail_dir, specs)
 
 
 def publish_envelopes(spark: SparkSession, drop_root: str, work_dir: str, topic: str = "records",
